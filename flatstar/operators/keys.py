@@ -12,13 +12,6 @@ from pyspark.sql import functions as F
 MAX_BUCKETS = 4096
 
 
-def _seq_bounds(df: DataFrame, seq: str) -> tuple[int, int]:
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
-    lo = row["lo"] if row["lo"] is not None else 0
-    hi = row["hi"] if row["hi"] is not None else 0
-    return int(lo), int(hi)
-
-
 def number_by_first_seen(
     df: DataFrame,
     cols: Sequence[str],
@@ -40,12 +33,15 @@ def number_by_first_seen(
     members as its position range is wide.
     """
     seq = order[0]
-    lo, hi = _seq_bounds(df.select(seq), seq)
-    width = max(1, -(-(hi - lo + 1) // MAX_BUCKETS))
+    # Bucket width from the position range, as scalar subqueries evaluated
+    # with the plan (merged into one scan), so no job runs while planning.
+    lo = F.coalesce(df.select(F.min(seq)).scalar(), F.lit(0))
+    hi = F.coalesce(df.select(F.max(seq)).scalar(), F.lit(0))
+    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / F.lit(MAX_BUCKETS)))
     first = F.min(F.struct(*order)) if len(order) > 1 else F.min(seq)
     members = df.groupBy(*cols).agg(first.alias("_first"))
     first_seq = F.col("_first")[seq] if len(order) > 1 else F.col("_first")
-    members = members.withColumn("_bucket", F.floor((first_seq - F.lit(lo)) / F.lit(width)).cast("long"))
+    members = members.withColumn("_bucket", F.floor((first_seq - lo) / width).cast("long"))
     counts = members.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",

@@ -19,7 +19,10 @@ from flatstar.plans.stage import SEQ, first_normal_form, first_versions, typed
 from flatstar.sources import read_table
 
 MONEY = "decimal(28,2)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def _money_sum(c: str = "precoContratual"):
 
 
 def _money_sum_or_zero(c: str = "precoContratual"):
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), _zero()).cast(MONEY)
 
 
 def _top(df: DataFrame, k: int, order: list) -> DataFrame:
@@ -283,7 +286,7 @@ def monthly_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.join(monthly, "month", "left").select(
         "month",
         F.coalesce("contracts", F.lit(0)).cast("bigint").alias("contracts"),
-        F.coalesce("total_value", ZERO).cast(MONEY).alias("total_value"),
+        F.coalesce("total_value", _zero()).cast(MONEY).alias("total_value"),
     )
 
 
