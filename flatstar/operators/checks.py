@@ -97,11 +97,20 @@ def compare_sources(a: DataFrame, b: DataFrame, key: Sequence[str], fields: Sequ
 
     Returns one row per key whose sides differ: status 'only_left',
     'only_right' or 'differs', and the differing field names in `fields` order
-    (NULL equals NULL; other values compare exactly).
+    (NULL equals NULL, in keys too; other values compare exactly).
     """
-    left = a.select(*key, F.lit(True).alias("_l"), *[F.col(f).alias(f"_a_{f}") for f in fields])
-    right = b.select(*key, F.lit(True).alias("_r"), *[F.col(f).alias(f"_b_{f}") for f in fields])
-    joined = left.join(right, list(key), "full_outer")
+    left = a.select(*[F.col(k).alias(f"_a_{k}") for k in key], F.lit(True).alias("_l"),
+                    *[F.col(f).alias(f"_a_{f}") for f in fields])
+    right = b.select(*[F.col(k).alias(f"_b_{k}") for k in key], F.lit(True).alias("_r"),
+                     *[F.col(f).alias(f"_b_{f}") for f in fields])
+    cond = None
+    for k in key:
+        term = F.col(f"_a_{k}").eqNullSafe(F.col(f"_b_{k}"))
+        cond = term if cond is None else cond & term
+    joined = left.join(right, cond, "full_outer").select(
+        *[F.coalesce(f"_a_{k}", f"_b_{k}").alias(k) for k in key],
+        "_l", "_r", *[f"_a_{f}" for f in fields], *[f"_b_{f}" for f in fields],
+    )
     diffs = F.filter(
         F.array(*[F.when(~F.col(f"_a_{f}").eqNullSafe(F.col(f"_b_{f}")), F.lit(f)) for f in fields]),
         lambda x: x.isNotNull(),
