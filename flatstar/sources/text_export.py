@@ -79,16 +79,25 @@ def assign_records(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
 
 
 def assemble_records(assigned: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """One row per record: file, first line, text (lines joined by '\\n') and whether it closed."""
-    grouped = assigned.groupBy(file_col, "record_line").agg(
+    """One row per record: file, first line, text (lines joined by '\\n') and whether it closed.
+
+    A line that starts and closes its own record is a record by itself and is
+    not moved; only the lines of multi-line records are grouped.
+    """
+    single = (F.col("record_line") == F.col("line_no")) & F.col("closes_record")
+    alone = assigned.filter(single).select(
+        file_col, "line_no", F.col("line").alias("record"), F.col("closes_record").alias("closed")
+    )
+    spanning = assigned.filter(~single).groupBy(file_col, "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line", "closes_record"))).alias("_parts")
     )
-    return grouped.select(
+    joined = spanning.select(
         file_col,
         F.col("record_line").alias("line_no"),
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
         F.element_at("_parts", -1)["closes_record"].alias("closed"),
     )
+    return alone.unionByName(joined)
 
 
 def parse_fields(records: DataFrame, width: int = len(SOURCE_FIELDS)) -> DataFrame:
@@ -97,7 +106,11 @@ def parse_fields(records: DataFrame, width: int = len(SOURCE_FIELDS)) -> DataFra
     Adds `fields` (unquoted text), `field_count`, `bad_quote` and `reason`
     (NULL when accepted, else 'bad_quote', 'short' or 'long').
     """
-    raw = F.split(F.col("record"), _SEPARATOR, -1)
+    # Records without a quote split on every tab; only quoted ones need the
+    # quote-aware separator.
+    raw = F.when(F.instr(F.col("record"), '"') == 0, F.split(F.col("record"), "\t", -1)).otherwise(
+        F.split(F.col("record"), _SEPARATOR, -1)
+    )
     parsed = records.withColumn("_raw", raw)
     bad = F.exists("_raw", lambda f: f.startswith('"') & ~f.rlike(r"(?s)" + _WELL_QUOTED))
     unquote = F.transform(
