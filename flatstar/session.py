@@ -37,10 +37,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and cut its lineage.
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a job reads one expensive intermediate many times; a lost
-    executor then re-reads the checkpoint instead of recomputing the plan.
+    Used where a job reads one expensive intermediate many times. The read-back
+    frame has no lineage to recompute: a lost executor re-reads the files. One
+    write job computes the plan once (an RDD checkpoint would compute it twice
+    unless cached), and the files keep types and column statistics.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
