@@ -327,3 +327,135 @@ TYPED_VALUE_FAILURES_SQL = " UNION ALL ".join(
     f"WHERE NOT {_missing(c)} AND {_typed(c)} IS NULL"
     for c in ("dataPublicacao", "dataCelebracaoContrato", "precoContratual", "prazoExecucao")
 )
+
+_OTHER = [c for c in FIELDS if c != "idcontrato"]
+
+CONFLICTING_CONTRACT_VERSIONS_SQL = _with(
+    "r AS (SELECT row_seq, " + _empty("idcontrato") + " AS idcontrato, "
+    + ", ".join(f"{_nn(c)} AS {c}" for c in _OTHER) + " FROM contract_rows)",
+    "rep AS (SELECT idcontrato FROM r GROUP BY 1 HAVING count(*) > 1)",
+    "longf AS (" + " UNION ALL ".join(
+        f"SELECT row_seq, idcontrato, '{c}' AS field, {c} AS value FROM r WHERE idcontrato IN (SELECT idcontrato FROM rep)"
+        for c in _OTHER
+    ) + ")",
+) + (
+    "SELECT idcontrato, field, count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS distinct_values, "
+    "arg_min_null(value, row_seq) AS first_value, arg_max_null(value, row_seq) AS last_value FROM longf GROUP BY 1, 2 "
+    "HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1"
+)
+
+DEPENDENCY_VIOLATIONS_SQL = _with(_FILLED, _STAGE) + " UNION ALL ".join(
+    [
+        f"SELECT 'buyer_name' AS dependency, {_code('adjudicante')} AS lhs_value, count(DISTINCT ({_name('adjudicante')},)) "
+        "AS rhs_values FROM filled GROUP BY 2 HAVING count(DISTINCT (" + _name("adjudicante") + ",)) > 1",
+        f"SELECT 'cpv_description', {_code('cpv')}, count(DISTINCT ({_name('cpv')},)) FROM filled GROUP BY 2 "
+        f"HAVING count(DISTINCT ({_name('cpv')},)) > 1",
+        f"SELECT 'supplier_name', {_code('adjudicatarios')}, count(DISTINCT ({_name('adjudicatarios')},)) FROM filled "
+        f"WHERE {_code('adjudicatarios')} <> '' GROUP BY 2 HAVING count(DISTINCT ({_name('adjudicatarios')},)) > 1",
+        "SELECT 'district_country', Distrito, count(DISTINCT (Pais,)) FROM stage WHERE Distrito IS NOT NULL GROUP BY 2 "
+        "HAVING count(DISTINCT (Pais,)) > 1",
+        "SELECT 'contract_row', idcontrato, count(DISTINCT (" + ", ".join(_OTHER) + ")) FROM filled GROUP BY 2 "
+        "HAVING count(DISTINCT (" + ", ".join(_OTHER) + ")) > 1",
+    ]
+)
+
+_PAIRS_CARD = (
+    "SELECT '{name}' AS relationship, (SELECT max(n) FROM (SELECT count(*) AS n FROM p GROUP BY l)) AS max_right_per_left, "
+    "(SELECT max(n) FROM (SELECT count(*) AS n FROM p GROUP BY r)) AS max_left_per_right"
+)
+
+
+def _cardinality(name: str, pairs: str, *ctes: str) -> str:
+    body = _PAIRS_CARD.format(name=name)
+    return f"(WITH {', '.join([*ctes, f'p AS (SELECT DISTINCT l, r FROM ({pairs}) WHERE r <> {chr(39)}{chr(39)})'])} {body})"
+
+
+RELATIONSHIP_CARDINALITY_SQL = (
+    "SELECT relationship, coalesce(max_right_per_left, 0) AS max_right_per_left, "
+    "coalesce(max_left_per_right, 0) AS max_left_per_right, CASE WHEN coalesce(max_right_per_left, 0) <= 1 AND "
+    "coalesce(max_left_per_right, 0) <= 1 THEN '1:1' WHEN coalesce(max_right_per_left, 0) <= 1 THEN 'N:1' "
+    "WHEN coalesce(max_left_per_right, 0) <= 1 THEN '1:N' ELSE 'M:N' END AS kind FROM ("
+    + " UNION ALL ".join(
+        [
+            _cardinality("contract_buyer", "SELECT idcontrato AS l, idAdjudicante_FK AS r FROM stage", _FILLED, _STAGE),
+            _cardinality("contract_cpv", "SELECT idcontrato AS l, CodigoCPV_FK AS r FROM stage", _FILLED, _STAGE),
+            _cardinality("contract_supplier", "SELECT idcontrato AS l, idAdjudicatario AS r FROM sitems", _SUPPLIER_ITEMS),
+            _cardinality(
+                "contract_location",
+                "SELECT DISTINCT p.idcontrato AS l, CAST(l.idLocalizacao AS VARCHAR) AS r FROM pitems p JOIN loc l "
+                "ON l.Pais IS NOT DISTINCT FROM p.Pais AND l.Distrito IS NOT DISTINCT FROM p.Distrito "
+                "AND l.Concelho IS NOT DISTINCT FROM p.Concelho",
+                _PLACE_ITEMS,
+                f"loc AS ({DIM_LOCATION_CLEAN})",
+            ),
+        ]
+    )
+    + ")"
+)
+
+LOAD_ROW_COUNTS_SQL = " UNION ALL ".join(
+    [
+        "SELECT 'contract_rows' AS table_name, count(*) AS rows FROM contract_rows",
+        f"SELECT 'T_FATO_CONTRATO', count(*) FROM ({FACT_CONTRACT_SQL})",
+        f"SELECT 'T_ADJUDICANTE', count(*) FROM ({DIM_BUYER_SQL})",
+        f"SELECT 'T_ADJUDICATARIO', count(*) FROM ({DIM_SUPPLIER_SQL})",
+        f"SELECT 'T_CPV', count(*) FROM ({DIM_CPV_SQL})",
+        f"SELECT 'T_CONTRATO_ADJUDICATARIO', count(*) FROM ({BRIDGE_SUPPLIER_FIRST_SQL})",
+        f"SELECT 'T_LOCALIZACAO', count(*) FROM ({DIM_LOCATION_SQL})",
+        f"SELECT 'T_TIPO_CONTRATO', count(*) FROM ({DIM_CONTRACT_TYPE_SQL})",
+        f"SELECT 'T_FUNDAMENTACAO', count(*) FROM ({DIM_LEGAL_BASIS_SQL})",
+    ]
+)
+
+KPI_PANEL_SQL = _CONTRACTS.rstrip() + (
+    ", m AS (SELECT date_trunc('month', dataPublicacao)::DATE AS month, CAST(sum(precoContratual) AS DECIMAL(28,2)) AS total_value, "
+    f"count(DISTINCT {_code('adjudicante')}) AS active_buyers, "
+    f"count(DISTINCT CASE WHEN DescrAcordoQuadro IS NOT NULL THEN {_code('adjudicante')} END) AS fb, "
+    "avg(CAST(precoContratual AS DOUBLE)) AS avg_value FROM first WHERE dataPublicacao IS NOT NULL GROUP BY 1) "
+    "SELECT m.month, m.total_value, CASE WHEN p.total_value <> 0 AND m.total_value IS NOT NULL THEN "
+    "100.0 * (CAST(m.total_value AS DOUBLE) - CAST(p.total_value AS DOUBLE)) / CAST(p.total_value AS DOUBLE) END AS pct_change, "
+    "m.active_buyers, CASE WHEN m.active_buyers > 0 THEN m.fb / m.active_buyers END AS framework_share, m.avg_value "
+    "FROM m LEFT JOIN m p ON p.month = m.month - INTERVAL 1 MONTH ORDER BY m.month DESC LIMIT 1"
+)
+
+UNMATCHED_PLACES_SQL = _with(
+    _PLACE_ITEMS,
+    f"loc AS ({DIM_LOCATION_CLEAN})",
+    "coded AS (SELECT l.*, c.place_code AS cc, d.place_code AS dc, m.place_code AS mc FROM loc l "
+    "LEFT JOIN place_codes c ON c.level = 'pais' AND c.country = l.Pais "
+    "LEFT JOIN place_codes d ON d.level = 'distrito' AND d.country = l.Pais AND d.district = l.Distrito "
+    "LEFT JOIN place_codes m ON m.level = 'concelho' AND m.country = l.Pais AND m.district = l.Distrito "
+    "AND m.municipality = l.Concelho)",
+    "br AS (SELECT DISTINCT p.idcontrato, l.idLocalizacao FROM pitems p JOIN loc l ON l.Pais IS NOT DISTINCT FROM p.Pais "
+    "AND l.Distrito IS NOT DISTINCT FROM p.Distrito AND l.Concelho IS NOT DISTINCT FROM p.Concelho)",
+) + (
+    "SELECT c.idLocalizacao, c.Pais, c.Distrito, c.Concelho, CASE WHEN cc IS NULL THEN 'pais' "
+    "WHEN Distrito IS NOT NULL AND dc IS NULL THEN 'distrito' ELSE 'concelho' END AS failed_level, "
+    "(SELECT count(DISTINCT idcontrato) FROM br WHERE br.idLocalizacao = c.idLocalizacao) AS contracts FROM coded c "
+    "WHERE cc IS NULL OR (Distrito IS NOT NULL AND dc IS NULL) OR (Concelho IS NOT NULL AND mc IS NULL)"
+)
+
+CONTRACTS_WIDE_SQL = _with(
+    _FILLED,
+    _STAGE,
+    f"f AS ({FACT_CONTRACT_SQL})",
+    f"loc AS ({DIM_LOCATION})",
+    f"typ AS ({DIM_TYPE})",
+    f"bas AS ({DIM_BASIS})",
+    "b AS (SELECT " + _code("adjudicante") + " AS idAdjudicante, arg_min_null(" + _name("adjudicante")
+    + ", row_seq) AS NomeAdjudicante FROM filled GROUP BY 1)",
+    "c AS (SELECT " + _code("cpv") + " AS CodigoCPV, arg_min_null(" + _name("cpv") + ", row_seq) AS DescricaoCPV FROM filled GROUP BY 1)",
+    "s AS (SELECT idcontrato, list_sort(list(DISTINCT " + _code("adjudicatarios") + ")) AS supplier_codes FROM filled "
+    "WHERE " + _code("adjudicatarios") + " <> '' GROUP BY 1)",
+) + (
+    "SELECT f.idcontrato, f.dataPublicacao, f.precoContratual, b.NomeAdjudicante, c.DescricaoCPV, l.Pais, l.Distrito, "
+    "l.Concelho, t.tipoContrato, t.tipoprocedimento, ba.fundamentacao, coalesce(s.supplier_codes, []::VARCHAR[]) AS supplier_codes "
+    "FROM f LEFT JOIN b ON b.idAdjudicante = f.idAdjudicante_FK LEFT JOIN c ON c.CodigoCPV = f.CodigoCPV_FK "
+    "LEFT JOIN loc l USING (idLocalizacao) LEFT JOIN typ t USING (idTipoContrato) LEFT JOIN bas ba USING (idFundamentacao) "
+    "LEFT JOIN s USING (idcontrato)"
+)
+
+APPROX_TOP_CPV_CODES_SQL = _CONTRACTS + (
+    f"SELECT {_code('cpv')} AS cpv_code, count(*) AS contracts_estimate FROM first WHERE cpv IS NOT NULL GROUP BY 1 "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM first WHERE cpv IS NOT NULL)"
+)
