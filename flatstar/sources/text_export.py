@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from flatstar.functions import as_null
 from flatstar.schema import SOURCE_FIELDS
 
-CHUNK_LINES = 1 << 16
+CHUNK_LINES = 1 << 13
 
 # A tab is a separator when an even number of quotes follows it in the record.
 _SEPARATOR = r'\t(?=(?:[^"]*"[^"]*")*[^"]*$)'
