@@ -234,6 +234,18 @@ BUYER_SUPPLIER_SPEND_SQL = _with(_TYPED, _FIRST, _SUPPLIER_PAIRS) + (
     "CAST(coalesce(sum(sp.precoContratual), 0) AS DECIMAL(28,2)) AS total_value "
     "FROM sp JOIN first f USING (idcontrato) WHERE f.adjudicante IS NOT NULL GROUP BY 1, 2"
 )
+# Per buyer: supplier count, credited value, Herfindahl index and top supplier share.
+SUPPLIER_CONCENTRATION_BY_BUYER_SQL = (
+    "WITH s AS (" + BUYER_SUPPLIER_SPEND_SQL + "), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY buyer_code ORDER BY total_value DESC, supplier_code) AS rn FROM s), "
+    "t AS (SELECT buyer_code, count(*) AS suppliers, sum(total_value) AS supplier_value, "
+    "sum(CAST(total_value AS DOUBLE) * CAST(total_value AS DOUBLE)) AS sq, sum(CAST(total_value AS DOUBLE)) AS tot "
+    "FROM s GROUP BY 1) "
+    "SELECT t.buyer_code, t.suppliers, t.supplier_value, CASE WHEN tot > 0 THEN sq / (tot * tot) END AS hhi, "
+    "r.supplier_code AS top_supplier_code, "
+    "CASE WHEN tot > 0 THEN CAST(r.total_value AS DOUBLE) / tot END AS top_supplier_share "
+    "FROM t JOIN r ON r.buyer_code = t.buyer_code AND r.rn = 1"
+)
 BUYER_PROCEDURE_MIX_SQL = _CONTRACTS + (
     "SELECT buyer_code, procedure, contracts, contracts / sum(contracts) OVER (PARTITION BY buyer_code) AS share FROM "
     f"(SELECT {_code('adjudicante')} AS buyer_code, tipoprocedimento AS procedure, count(*) AS contracts FROM first "

@@ -126,6 +126,39 @@ def buyer_supplier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def supplier_concentration_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each buyer depends on a single supplier.
+
+    Per buyer, over the value credited to its suppliers (a contract's price
+    counts in full for every supplier on it, as in buyer_supplier_spend): the
+    number of suppliers, the credited value, the Herfindahl-Hirschman index
+    (sum of squared supplier shares, 1.0 for a single supplier) and the top
+    supplier with its share; ties go to the smaller supplier code. Index and
+    shares are NULL when the credited value is not positive.
+
+    One partial aggregation over the (buyer, supplier) totals, with no window,
+    so a buyer holding a large part of the rows costs one row per map task.
+    """
+    spend = buyer_supplier_spend(spark, data_dir)
+    v = F.col("total_value").cast("double")
+    per = spend.groupBy("buyer_code").agg(
+        F.count(F.lit(1)).alias("suppliers"),
+        F.sum("total_value").alias("supplier_value"),
+        F.sum(v * v).alias("_squares"),
+        F.sum(v).alias("_total"),
+        F.min(F.struct((-F.col("total_value")).alias("_neg"), F.col("supplier_code"))).alias("_top"),
+    )
+    positive = F.col("_total") > 0
+    return per.select(
+        "buyer_code",
+        "suppliers",
+        "supplier_value",
+        F.when(positive, F.col("_squares") / (F.col("_total") * F.col("_total"))).alias("hhi"),
+        F.col("_top.supplier_code").alias("top_supplier_code"),
+        F.when(positive, (-F.col("_top._neg")).cast("double") / F.col("_total")).alias("top_supplier_share"),
+    )
+
+
 def buyer_procedure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_versions(contract_rows(spark, data_dir), ["adjudicante", "tipoprocedimento"])
     per = (
