@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,12 @@ class WordwiseEncoder:
         self.first = Remembered(lambda word: self._word("", word), 200_000)
         self.later = Remembered(lambda word: self._word(" ", word), 800_000)
         self.newline = self._ids("\n")
+        self.space, *_ = self._spelled(" a")
+        #: How the tokenizer spells each UTF-8 byte of the Latin letters.
+        self.spelling = {b: c for code in range(33, 592) for b, c in zip(chr(code).encode(), self._spelled(chr(code)))}
+
+    def _spelled(self, text: str) -> str:
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _ids(self, text: str) -> bytes:
         tokenize = self.tokenizer.model.tokenize
@@ -61,6 +69,11 @@ class WordwiseEncoder:
     def _word(self, before: str, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Crossing
+        if word[-1] in ",." and word[:-1].isalpha():
+            return (self.later if before else self.first)[word[:-1]] + self.first[word[-1]]
+        if word.isalpha() and max(word) < "\u0250":  # one piece: no need to split it
+            piece = (self.space if before else "") + word.encode().decode("latin-1").translate(self.spelling)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
         return self._ids(before + word)
 
     def _line(self, line: str) -> bytes:
@@ -81,6 +94,12 @@ class WordwiseEncoder:
             return b"".join([self._ids(first), *map(self.later.__getitem__, later), *last])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordwiseEncoder:
+    """The encoder that all tasks of one worker process share."""
+    return WordwiseEncoder(tokenizer_json)
+
+
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode `text` of every row of `documents` and write the ids below `path` in ascending `doc_id` order.
 
@@ -93,7 +112,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> N
         tokenizer_json = spark.sparkContext.broadcast(file.read())
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordwiseEncoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_encoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
         schema = pa.schema(
             {"part": pa.int32(), "start": pa.int64(), "n_ids": pa.int64(), "doc_ids": pa.list_(pa.int64()),
              "lengths": pa.list_(pa.int64()), "block_starts": pa.list_(pa.int32()), "blocks": pa.binary()}
