@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that `materialize` wrote in this process, by the frame that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
@@ -47,4 +51,15 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    result = spark.read.parquet(path)
+    _written[result] = path
+    return result
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files behind frames that `materialize` returned, once nothing will read them again."""
+    for df in frames:
+        path = _written.pop(df)
+        spark = df.sparkSession
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

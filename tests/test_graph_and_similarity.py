@@ -32,6 +32,14 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == union_find(edges)
 
 
+def test_components_of_a_long_path_whose_ends_are_its_smallest_nodes(spark):
+    path = ["000", *(f"{i:03d}" for i in range(300, 0, -1))]
+    edges = [*zip(path, path[1:]), ("900", "900"), ("901", None), ("302", "301")]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == dict.fromkeys(path, "000") | {"900": "900", "301": "301", "302": "301"}
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_supplier_groups_match_union_find(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     cells = duckdb.connect().execute(
