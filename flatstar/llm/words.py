@@ -6,9 +6,10 @@ U+0009 to U+000D. No other Unicode space ends a word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
@@ -44,3 +45,18 @@ class Codes(dict):
 def coded(keys: list, table: dict, dtype=np.int64) -> np.ndarray:
     """`table`'s value of each key as an array."""
     return np.fromiter(map(table.__getitem__, keys), dtype, len(keys))
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of the rows of one non-null `key` each, from batches sorted by it."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else [0]
+        for start, end in zip(starts, starts[1:]):
+            if rest and (start or rest[-1].column(key)[0].as_py() != keys[0]):
+                yield pa.Table.from_batches(rest)
+                rest = []
+            rest.append(batch.slice(start, end - start))
+    if rest:
+        yield pa.Table.from_batches(rest)
