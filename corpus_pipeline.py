@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatstar.llm import quality
+from flatstar.llm import decontamination, mixing, near_duplicates, quality, token_files
 from flatstar.session import materialize
 from flatstar.sources.tables import read_table
 
@@ -18,8 +18,32 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return quality.keep_good(docs)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of each group of near-duplicates, keep the document with the smallest id."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the `benchmark` table."""
+    return decontamination.without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents, twice at most, so that the sources reach their weights."""
+    return mixing.mix(docs)
+
+
+def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Write token-id files; returns place, length and checksum of every document in them."""
+    return token_files.tokenize_documents(docs)
+
+
 STAGES = [
     ("quality rules", keep_good_texts),
+    ("near-duplicates", keep_one_copy),
+    ("benchmark decontamination", drop_benchmark_texts),
+    ("source mixing", mix_sources),
+    ("token-id files", write_token_ids),
 ]
 
 
