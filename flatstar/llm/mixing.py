@@ -77,7 +77,8 @@ def with_cutoffs(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     below = F.shiftleft(F.col("last_span"), 52) - 1
     cutoffs = inside.groupBy("of", "last_span").agg(F.max(F.when(F.col("taken"), F.col("place"))).alias("place"))
     cutoffs = cutoffs.select("of", F.coalesce("place", below).alias("cutoff"))
-    return targets.join(cutoffs, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "rest")
+    # Written, the plan has a known size, so Spark can tell whether it is small enough to be sent to all tasks.
+    return materialize(targets.join(cutoffs, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "rest"))
 
 
 def _mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
