@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PRICE_FORM = r"^-?[0-9]+(\.[0-9]+)?$"
-DURATION_FORM = r"^[0-9]+(\.0+)?$"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PRICE_FORM = r"^-?[0-9]+(\.[0-9]+)?\z"
+DURATION_FORM = r"^[0-9]+(\.0+)?\z"
 
 PRICE_TYPE = "decimal(18,2)"
 

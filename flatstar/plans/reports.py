@@ -372,7 +372,7 @@ def cpv_division_share(spark: SparkSession, data_dir: str, k: int = 4) -> DataFr
     )
     out = grouped.groupBy("division").agg(F.sum("total_value").cast(MONEY).alias("total_value"))
     grand = priced.select(F.sum("precoContratual").cast("double")).scalar()
-    return out.select("division", "total_value", (F.lit(100.0) * F.col("total_value").cast("double") / grand).alias("share_pct"))
+    return out.select("division", "total_value", F.try_divide(F.lit(100.0) * F.col("total_value").cast("double"), grand).alias("share_pct"))
 
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

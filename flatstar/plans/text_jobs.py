@@ -45,7 +45,9 @@ def reconcile_text_and_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("row_seq").alias("line_no"),
         *[as_null(c).alias(c) for c in SOURCE_FIELDS],
     )
-    cells = cells.join(text.select("file_stem").distinct(), "file_stem", "left_semi")
+    # A file counts as exported as text even if none of its records is well formed.
+    files = read_table(spark, data_dir, "export_lines").select(F.regexp_replace("file_name", r"\.txt$", "").alias("file_stem"))
+    cells = cells.join(files.distinct(), "file_stem", "left_semi")
     key = ["file_stem", "idcontrato"]
     text_first = first_per_key(text.select("file_stem", "line_no", *SOURCE_FIELDS), key, ["line_no"])
     cell_first = first_per_key(cells, key, ["line_no"])

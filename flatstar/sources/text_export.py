@@ -32,7 +32,7 @@ CHUNK_LINES = 1 << 13
 
 # A tab is a separator when an even number of quotes follows it in the record.
 _SEPARATOR = r'\t(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_WELL_QUOTED = r'^"(?:[^"]|"")*"$'
+_WELL_QUOTED = r'^"(?:[^"]++|"")*+"$'
 
 
 def _quote_count(c: Column) -> Column:
