@@ -9,6 +9,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Folders that `materialize` wrote in this process, by the frame that reads them.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -46,11 +48,17 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a job reads one expensive intermediate many times. The read-back
     frame has no lineage to recompute: a lost executor re-reads the files. One
     write job computes the plan once (an RDD checkpoint would compute it twice
-    unless cached), and the files keep types and column statistics.
+    unless cached), and the files keep types and column statistics. Spark
+    deletes the write's shuffle files when it ends, since nothing reads them again.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "materialized")
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     result = spark.read.parquet(path)
     _written[result] = path
     return result
