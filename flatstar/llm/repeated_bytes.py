@@ -3,14 +3,16 @@
 The starts of all 200-byte strings are sorted into suffix buckets, and ties are
 settled by the ranks of a cover sample, so that no full suffix array is held.
 
-* Cover sample: of each 200-byte string, the place of its smallest 32-byte gram
+* Cover sample: of each 200-byte string, the place of its smallest 64-byte gram
   (by hash). As in a difference cover, any two starts that tie for 200 bytes
-  have a sample place at the same distance; chosen by content, about 1.2% of all
+  have a sample place at the same distance; chosen by content, about 1.5% of all
   places are enough. Consecutive starts that share a sample place form a run.
 * Buckets: the gram at the sample place. A bucket with one run holds no repeat.
 * Long ties: each run carries a rank (a 64-bit hash) of all the text its starts
   can see. Runs of equal rank repeat as a whole, which settles most copies.
-* What is left, runs at the edges of copies, is compared start by start.
+* Runs at the edges of copies are cut into blocks of up to 16 starts, counted
+  from the sample place. The text that all starts of a block share is its
+  bucket, all they can see its rank. Blocks that stay open are compared start by start.
 
 Buckets are counted before they are joined, so a passage that very many
 documents share costs a row per task. Strings are compared by 64-bit hashes.
@@ -26,11 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.session import materialize
+from flatstar.session import discard, materialize
 from flatstar.sources.tables import read_table
 
 LENGTH = 200
-GRAM = 32
+GRAM = 64
+BLOCK = 16
 PIECE = 1 << 20  # places are kept in 20 bits, so longer texts are read piece by piece
 
 _BASE = 0x9E3779B97F4A7C15
@@ -63,12 +66,17 @@ class Hashes:
         return _mixed((self.sums[end] - self.sums[start]) * _DOWN[start] + (end - start).astype(np.uint64))
 
 
-def runs(text: bytes) -> tuple[np.ndarray, ...]:
-    """start, number of starts, gram and rank of each run of a text."""
-    found = [np.zeros((4, 0), np.int64)]
+def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """Pieces that overlap so that each 200-byte string lies in one, and where they begin."""
     step = PIECE - LENGTH
     for offset in range(0, max(0, len(text) - LENGTH + 1), step):
-        piece = text[offset : offset + step + LENGTH - 1]
+        yield offset, text[offset : offset + step + LENGTH - 1]
+
+
+def runs(text: bytes) -> tuple[np.ndarray, ...]:
+    """start, number of starts, distance to the sample place, gram and rank of each run of a text."""
+    found = [np.zeros((5, 0), np.int64)]
+    for offset, piece in _pieces(text):
         hashes, count, width = Hashes(piece), len(piece) - LENGTH + 1, LENGTH - GRAM + 1
         at = np.arange(len(piece) - GRAM + 1)
         grams = hashes.of(at, at + GRAM)
@@ -79,10 +87,28 @@ def runs(text: bytes) -> tuple[np.ndarray, ...]:
         start = np.flatnonzero(np.diff(place, prepend=-1))
         end = np.append(start[1:], count)
         rank = hashes.of(start, end + LENGTH - 1)
-        found.append(np.array([start + offset, end - start, grams[place[start]].view(np.int64), rank.view(np.int64)]))
+        place = place[start]
+        found.append(np.array([start + offset, end - start, place - start, grams[place].view(np.int64), rank.view(np.int64)]))
     return tuple(np.concatenate(found, axis=1))
 
 
+def blocks(text: bytes, start: np.ndarray, count: np.ndarray, ahead: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """start, number of starts, shared text, seen text of each block of the given runs, and the string at each start."""
+    for offset, piece in _pieces(text):
+        own = (start >= offset) & (start < offset + PIECE - LENGTH)
+        if not own.any():
+            continue
+        hashes, n = Hashes(piece), count[own]
+        place = np.repeat(start[own] + ahead[own] - offset, n)
+        at = np.arange(n.sum()) + np.repeat(start[own] - offset - np.cumsum(n) + n, n)
+        # All starts of a block see the text from its last possible start on.
+        last = place - (place - at) // BLOCK * BLOCK
+        first = np.flatnonzero((np.diff(last, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0))
+        size, begin, last = np.diff(np.append(first, len(at))), at[first], last[first]
+        shared, seen = hashes.of(last, last + LENGTH - BLOCK + 1), hashes.of(begin, begin + size + LENGTH - 1)
+        yield begin + offset, size, shared.view(np.int64), seen.view(np.int64), hashes.of(at, at + LENGTH).view(np.int64)
+
+
 def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -91,21 +117,19 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         each = [runs(_encoded(t)) for t in batch.column("text").to_pylist()]
         rows = np.repeat(batch.column("row").to_numpy(), [len(x[0]) for x in each])
-        start, count, gram, rank = (np.concatenate(x) for x in zip(*each)) if each else [np.zeros(0, np.int64)] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows, start, count, gram, rank)], ["row", "start", "count", "gram", "rank"])
+        columns = (np.concatenate(x) for x in zip(*each)) if each else [np.zeros(0, np.int64)] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows, *columns)], ["row", "start", "count", "ahead", "bucket", "rank"])
 
 
-def _single_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every 200-byte string that begins in the given runs."""
+def _all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, text, open_runs in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "runs"))):
-            data, found, places = _encoded(text), [], []
-            for run in open_runs:
-                at = np.arange(run["count"])
-                found.append(Hashes(data[run["start"] : run["start"] + run["count"] + LENGTH - 1]).of(at, at + LENGTH).view(np.int64))
-                places.append(at + run["start"])
-            places = np.concatenate(places)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), row)), pa.array(places), pa.array(np.concatenate(found))], ["row", "start", "string"])
+        for row, text, own in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "runs"))):
+            wanted = (np.array([run[c] for run in own]) for c in ("start", "count", "ahead"))
+            for start, count, shared, seen, strings in blocks(_encoded(text), *wanted):
+                ends = np.append(0, np.cumsum(count)).astype(np.int32)
+                columns = [pa.array(x) for x in (np.full(len(start), row), start, count, shared, seen)]
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(strings)))
+                yield pa.RecordBatch.from_arrays(columns, ["row", "start", "count", "bucket", "rank", "strings"])
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -123,6 +147,22 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.struct({"n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}))
 
 
+def _by_rank(found: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose rank repeats in their bucket, and rows to compare more closely.
+
+    The latter are one row of each rank, from buckets where several ranks meet and one is single.
+    """
+    first = F.min(F.struct("row", "start", *keep)).alias("first")
+    ranks = materialize(found.groupBy("bucket", "rank").agg(F.count(F.lit(1)).alias("n"), first))
+    whole = found.join(ranks.filter("n > 1").select("bucket", "rank"), ["bucket", "rank"]).select("row", "start", "count")
+    mixed = ranks.groupBy("bucket").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("ranks")).filter("least = 1 and ranks > 1")
+    return whole, ranks.join(mixed.select("bucket"), "bucket").select("first.*")
+
+
+def _twice(found: DataFrame, key: str) -> DataFrame:
+    return found.join(found.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key), key)
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of `documents` (doc_id, text).
 
@@ -133,20 +173,20 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     found = materialize(texts.filter(F.octet_length("text") >= LENGTH).select("row", "text").mapInArrow(
-        _all_runs, "row bigint, start bigint, count bigint, gram bigint, rank bigint"))
-    buckets = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("rank") == F.max("rank")).alias("alike")).filter("n > 1")
-    shared = materialize(found.join(buckets.select("gram", "alike"), "gram"))
-    ranks = shared.filter("not alike").groupBy("gram", "rank").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "count")).alias("first"))
-    ranks = materialize(ranks)
-    whole = shared.filter("alike").select("row", "start", "count").unionByName(
-        shared.filter("not alike").join(ranks.filter("n > 1").select("gram", "rank"), ["gram", "rank"]).select("row", "start", "count"))
-    mixed = ranks.groupBy("gram").agg(F.min("n").alias("least")).filter("least = 1").select("gram")
-    open_runs = ranks.join(mixed, "gram").select("first.*").groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
-    strings = materialize(texts.select("row", "text").join(open_runs, "row").mapInArrow(
-        _single_starts, "row bigint, start bigint, string bigint"))
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
-    single = strings.join(twice, "string").select("row", "start", F.lit(1).cast("long").alias("count"))
-    repeats = whole.unionByName(single).groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("repeats"))
+        _all_runs, "row bigint, start bigint, count bigint, ahead bigint, bucket bigint, rank bigint"))
+    shared = materialize(_twice(found, "bucket"))
+    discard(found)
+    whole_runs, open_runs = _by_rank(shared, "count", "ahead")
+    open_runs = materialize(open_runs.groupBy("row").agg(F.collect_set(F.struct("start", "count", "ahead")).alias("runs")))
+    parts = materialize(texts.select("row", "text").join(open_runs, "row").mapInArrow(
+        _all_blocks, "row bigint, start bigint, count bigint, bucket bigint, rank bigint, strings array<bigint>"))
+    whole_blocks, open_blocks = _by_rank(parts)
+    strings = materialize(parts.select("row", "start", "strings").join(open_blocks, ["row", "start"]).select(
+        "row", "start", F.posexplode("strings").alias("after", "string")))
+    single = _twice(strings, "string").select("row", (F.col("start") + F.col("after")).alias("start"), F.lit(1).cast("long").alias("count"))
+    repeats = whole_runs.unionByName(whole_blocks).unionByName(single)
+    repeats = materialize(repeats.groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("repeats")))
+    discard(shared, open_runs, parts, strings)
     cut = F.arrow_udf(_cut, "n_removed bigint, n_spans bigint, kept binary")
     return texts.join(repeats, "row", "left").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", "repeats").alias("cut")
