@@ -156,11 +156,12 @@ def _by_rank(found: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
     ranks = materialize(found.groupBy("bucket", "rank").agg(F.count(F.lit(1)).alias("n"), first))
     whole = found.join(ranks.filter("n > 1").select("bucket", "rank"), ["bucket", "rank"]).select("row", "start", "count")
     mixed = ranks.groupBy("bucket").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("ranks")).filter("least = 1 and ranks > 1")
-    return whole, ranks.join(mixed.select("bucket"), "bucket").select("first.*")
+    return whole, ranks.join(materialize(mixed.select("bucket")), "bucket").select("first.*")
 
 
 def _twice(found: DataFrame, key: str) -> DataFrame:
-    return found.join(found.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key), key)
+    """Rows whose key occurs again. The keys are written first, so that Spark can split a hot one in the join."""
+    return found.join(materialize(found.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)), key)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
