@@ -50,9 +50,12 @@ def shingles(words: Column, width: int = 3) -> Column:
 
 def minhash(sh: Column, num_hashes: int) -> Column:
     """Minimum of `num_hashes` seeded hashes over a shingle set (pass a column, not an expression)."""
-    return F.array(
-        *[F.array_min(F.transform(sh, lambda s, k=k: F.xxhash64(F.lit(k), s))) for k in range(num_hashes)]
-    )
+
+    def least(seed: int) -> Column:
+        # A second argument of the lambda would be the element's position, so the seed comes from here.
+        return F.array_min(F.transform(sh, lambda s: F.xxhash64(F.lit(seed), s)))
+
+    return F.array(*[least(k) for k in range(num_hashes)])
 
 
 def near_duplicate_groups(
@@ -63,7 +66,11 @@ def near_duplicate_groups(
     rows_per_band: int = 4,
     threshold: float = 0.8,
 ) -> DataFrame:
-    """(id, group_id, group_size) for documents in groups of two or more; group_id is the head's id."""
+    """(id, group_id, group_size) for documents in groups of two or more; group_id is the head's id.
+
+    Each pair of (id, group_id) comes once. A document can be in two groups: the one it heads, and
+    that of a smaller head it resembles.
+    """
     # Shingle sets and signatures are each written once: the optimizer would
     # otherwise inline the shingle expression into every one of the hashes,
     # and the signature expression into every band and comparison.
@@ -92,8 +99,9 @@ def near_duplicate_groups(
     verified = scored.select("id", "head", agree.alias("sim")).filter(F.col("sim") >= threshold)
     assigned = verified.groupBy("id").agg(F.min("head").alias("group_id"))
     heads_self = assigned.select(F.col("group_id").alias("id")).distinct().withColumn("group_id", F.col("id"))
-    members = assigned.unionByName(heads_self.join(assigned.select("id"), "id", "left_anti"))
+    # A head stays in its own group even if it also joined another one.
+    members = assigned.unionByName(heads_self)
     sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return members.join(sizes, "group_id").filter(F.col("group_size") >= 2).select(
+    return members.join(sizes, "group_id").select(
         F.col("id").alias(id_col), "group_id", "group_size"
     )

@@ -1,6 +1,7 @@
 """Connected components against union-find; near-duplicate groups are verified stars."""
 
 import os
+import random
 
 import duckdb
 
@@ -74,3 +75,25 @@ def test_near_duplicate_groups_are_verified(spark):
     for gid, members in by_group.items():
         assert len(members) == members[0]["group_size"] >= 2
         assert gid in {m["idcontrato"] for m in members}
+
+
+def test_no_link_of_a_chain_is_lost(spark):
+    """Made-up texts a, b, c: each like the next, c only like b. Whoever is like a head is in its group."""
+    from flatstar.operators.similarity import near_duplicate_groups
+
+    rnd = random.Random(3)
+    word = lambda: "".join(rnd.choices("abcdefghijklmnop", k=7))
+    rows = []
+    for k in range(300):
+        words = [word() for _ in range(80)]
+        for step in "abc":
+            rows.append((f"{k:03d}{step}", " ".join(words)))
+            words = words[4:] + [word() for _ in range(4)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "id string, text string"), "id", "text").collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.group_id, set()).add(r.id)
+    assert len(got) == sum(map(len, groups.values()))
+    assert all(head in members and len(members) > 1 for head, members in groups.items())
+    both = [k for k in range(300) if f"{k:03d}b" in groups.get(f"{k:03d}a", ()) and f"{k:03d}c" in groups.get(f"{k:03d}b", ())]
+    assert both and all(f"{k:03d}b" in groups[f"{k:03d}b"] for k in both)
