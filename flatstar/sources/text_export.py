@@ -5,15 +5,18 @@ with '"' is quoted: '""' inside stands for '"', and tabs and newlines inside
 are data, so one record can span several lines. The reader works in three
 distributed steps:
 
-1. Record boundaries. A line starts a record when the number of '"' before
-   it in its file is even. The running parity is a prefix sum computed in
-   two levels: per chunk of CHUNK_LINES lines, then within each chunk, so no
+1. Record boundaries. Each line is read both ways: beginning outside quotes
+   and beginning inside a quoted field. What holds is found by chaining the
+   lines of a chunk of CHUNK_LINES lines, and then the chunks of a file, so no
    file is ever processed by a single task and no group exceeds a chunk.
 2. Record assembly. Lines are grouped by (file, first line of their record)
    and joined with newlines; a group is one record, a handful of lines.
 3. Field parsing with JVM-side regular expressions: split at tabs outside
-   quotes, unquote, and flag quoted fields whose closing quote is followed
-   by anything other than a tab or the end of the record.
+   quotes, unquote, and flag quoted fields that never close or whose closing
+   quote is followed by anything other than a tab or the end of the record.
+
+A '"' inside a field that does not begin with one is plain text, and so is
+whatever follows a closing quote up to the next tab.
 
 A record is accepted when it has exactly the expected number of fields and no
 malformed quoted field; every other non-blank record is returned as a
@@ -30,51 +33,65 @@ from flatstar.schema import SOURCE_FIELDS
 
 CHUNK_LINES = 1 << 13
 
-# A tab is a separator when an even number of quotes follows it in the record.
-_SEPARATOR = r'\t(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_WELL_QUOTED = r'^"(?:[^"]++|"")*+"$'
+# Possessive groups, so that long fields neither backtrack nor fill the stack.
+_QUOTED = r'"(?:[^"]++|"")*+'  # without the closing quote
+_WELL_QUOTED = _QUOTED + r'"\z'
+_CLOSED = rf'(?:{_QUOTED}"[^\t]*+|(?!")[^\t]*+)'  # a field that ends at the next tab
+_FIELD = rf'({_CLOSED}(?=\t)|{_QUOTED}\z)\t?+'
+_ENDS_QUOTED = rf'^(?:{_CLOSED}\t)*+{_QUOTED}\z'
 
 
-def _quote_count(c: Column) -> Column:
-    return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
+def _quoted_before(df: DataFrame, parts: list[str], order: str) -> DataFrame:
+    """Add `if_out` and `if_in`: whether a row begins inside quotes, if its part began outside or inside.
 
+    `opens` and `stays` say whether a row ends inside quotes when it begins
+    outside or inside. Rows where both agree fix the state; rows where only
+    `opens` holds swap it.
+    """
+    before = Window.partitionBy(*parts).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.coalesce(F.sum((F.col("opens") & ~F.col("stays")).cast("int")).over(before), F.lit(0))
+    df = df.withColumn("_swaps", swaps)
+    fixed = F.when(F.col("opens") == F.col("stays"), F.col("opens").cast("int") + F.col("_swaps"))
+    df = df.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(before))
+    state = lambda first: (F.coalesce("_fixed", F.lit(first)) + F.col("_swaps")) % 2 == 1
+    return df.withColumns({"if_out": state(0), "if_in": state(1)}).drop("_swaps", "_fixed")
 
-def _prefix(df: DataFrame, file_col: str, value: str, combine: str) -> DataFrame:
-    """Exclusive running sum or max of `value` over each file's lines, in line order.
 
-    Two levels: an exclusive running aggregate over chunk totals (one row per
-    chunk), then a running aggregate inside each chunk.
-    """
-    chunked = df.withColumn("_chunk", F.floor(F.col("line_no") / CHUNK_LINES))
-    agg = F.sum if combine == "sum" else F.max
-    totals = chunked.groupBy(file_col, "_chunk").agg(agg(value).alias("_t"))
-    before_chunk = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(file_col, "_chunk", agg("_t").over(before_chunk).alias("_carry"))
-    before_line = Window.partitionBy(file_col, "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    within = chunked.withColumn("_within", agg(value).over(before_line))
-    joined = within.join(carried, [file_col, "_chunk"], "left")
-    if combine == "sum":
-        out = F.coalesce("_carry", F.lit(0)) + F.coalesce("_within", F.lit(0))
-    else:
-        out = F.greatest("_carry", "_within")
-    return joined.withColumn(f"_{combine}_before", out).drop("_chunk", "_t", "_carry", "_within")
+def _quoted_after(quoted: Column) -> Column:
+    return F.when(quoted, F.col("stays")).otherwise(F.col("opens"))
 
 
 def assign_records(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Add `record_line`, the line_no of the first line of each line's record.
+    """Add `record_line`, the line_no of the first line of each line's record, and `closes_record`.
 
     Assumes each file's lines begin at a record boundary.
     """
-    parity = lines.withColumn("_odd", (_quote_count(F.col("line")) % 2).cast("long"))
-    parity = _prefix(parity, file_col, "_odd", "sum")
-    starts = parity.withColumn("_start", F.when(F.col("_sum_before") % 2 == 0, F.col("line_no")))
-    with_start = _prefix(starts, file_col, "_start", "max")
-    record = F.coalesce(F.col("_start"), F.col("_max_before"))
-    total_odd = F.col("_sum_before") + F.col("_odd")
-    return with_start.select(
-        *lines.columns,
-        record.alias("record_line"),
-        (total_odd % 2 == 0).alias("closes_record"),
+    chunk = [file_col, "_chunk"]
+    plain = F.instr("line", '"') == 0
+    read = lines.withColumns({
+        "_chunk": F.floor(F.col("line_no") / CHUNK_LINES),
+        "opens": ~plain & F.col("line").rlike(_ENDS_QUOTED),
+        "stays": plain | F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED),
+    })
+    read = _quoted_before(read, chunk, "line_no")
+    so_far = Window.partitionBy(*chunk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    starts = {f"start_{x}": F.max(F.when(~F.col(f"if_{x}"), F.col("line_no"))).over(so_far) for x in ("out", "in")}
+    read = read.withColumns(starts)
+    chunks = read.groupBy(*chunk).agg(
+        F.max_by(_quoted_after(F.col("if_out")), "line_no").alias("opens"),
+        F.max_by(_quoted_after(F.col("if_in")), "line_no").alias("stays"),
+        F.max("start_out").alias("start_out"),
+        F.max("start_in").alias("start_in"),
+    )
+    earlier = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.when(F.col("if_out"), F.col("start_in")).otherwise(F.col("start_out"))
+    chunks = _quoted_before(chunks, [file_col], "_chunk").select(
+        *chunk, F.col("if_out").alias("_quoted"), F.max(start).over(earlier).alias("_carried")
+    )
+    quoted = F.when(F.col("_quoted"), F.col("if_in")).otherwise(F.col("if_out"))
+    own = F.when(F.col("_quoted"), F.col("start_in")).otherwise(F.col("start_out"))
+    return read.join(chunks, chunk).select(
+        *lines.columns, F.coalesce(own, "_carried").alias("record_line"), (~_quoted_after(quoted)).alias("closes_record")
     )
 
 
@@ -106,17 +123,17 @@ def parse_fields(records: DataFrame, width: int = len(SOURCE_FIELDS)) -> DataFra
     Adds `fields` (unquoted text), `field_count`, `bad_quote` and `reason`
     (NULL when accepted, else 'bad_quote', 'short' or 'long').
     """
-    # Records without a quote split on every tab; only quoted ones need the
-    # quote-aware separator.
+    # Records without a quote split on every tab; the others are read field by
+    # field, each up to its tab.
     raw = F.when(F.instr(F.col("record"), '"') == 0, F.split(F.col("record"), "\t", -1)).otherwise(
-        F.split(F.col("record"), _SEPARATOR, -1)
+        F.regexp_extract_all(F.concat("record", F.lit("\t")), F.lit(_FIELD), F.lit(1))
     )
     parsed = records.withColumn("_raw", raw)
-    bad = F.exists("_raw", lambda f: f.startswith('"') & ~f.rlike(r"(?s)" + _WELL_QUOTED))
+    bad = F.exists("_raw", lambda f: f.startswith('"') & ~f.rlike("^" + _WELL_QUOTED))
     unquote = F.transform(
         "_raw",
         lambda f: F.when(
-            f.rlike(r"(?s)" + _WELL_QUOTED),
+            f.startswith('"') & f.rlike("^" + _WELL_QUOTED),
             F.regexp_replace(F.substring(f, 2, F.greatest(F.length(f) - 2, F.lit(0))), '""', '"'),
         ).otherwise(f),
     )

@@ -1,12 +1,14 @@
 """The text-export reader against a sequential character-by-character parser."""
 
 import os
+import random
 
 import duckdb
 import pytest
 
 from flatstar.functions.cells import MISSING_TOKENS
 from flatstar.plans import text_jobs
+from flatstar.sources import text_export
 
 WIDTH = 15
 
@@ -57,6 +59,7 @@ def brute_force(lines_by_file):
                 at_field_start = False
                 i += 1
             fields.append(("".join(field), quoted))
+            bad_quote |= in_q
             record = text[start:i]
             i += 1
             line_index = max(k for k, o in enumerate(offsets) if o <= start)
@@ -122,3 +125,19 @@ def test_quoted_newline_tab_and_bad_quote(spark):
     assert len(good) == 1 and good[0]["line_no"] == 2 and good[0][3] == 'a\tb\nc"d'
     reasons = {r["line_no"]: (r["reason"], r["field_count"]) for r in rejected(records).collect()}
     assert reasons == {5: ("short", 2), 6: ("long", WIDTH + 1), 7: ("bad_quote", WIDTH)}
+
+
+def test_stray_open_and_very_long_quotes(spark, monkeypatch):
+    """Made-up lines with quotes anywhere, over many small chunks, against the sequential parser."""
+    monkeypatch.setattr(text_export, "CHUNK_LINES", 3)
+    rnd = random.Random(11)
+    rest = "\t".join(["z"] * (WIDTH - 1))
+    files = {"stray": ["h", 'tube 5" steel\t' + rest, "a\t" + rest, '"' + 'x""' * 50_000 + '"\t' + rest, "b\t" + rest, '"never closed\t' + rest, "c"]}
+    for k in range(60):
+        files[f"f{k}"] = ["h"] + ["".join(rnd.choices('"\ta', (4, 2, 3), k=rnd.randrange(9))) + rnd.choice(["", "\t" + rest]) for _ in range(12)]
+    numbered = {f: list(enumerate(lines, 1)) for f, lines in files.items()}
+    df = spark.createDataFrame([(f, n, x) for f, lines in numbered.items() for n, x in lines], "file_name string, line_no long, line string")
+    records = text_export.read_records(df).cache()
+    good, bad = brute_force(numbered)
+    assert {tuple(r) for r in text_export.accepted(records).collect()} == good
+    assert {tuple(r) for r in text_export.rejected(records).collect()} == bad
