@@ -471,3 +471,22 @@ APPROX_TOP_CPV_CODES_SQL = _CONTRACTS + (
     f"SELECT {_code('cpv')} AS cpv_code, count(*) AS contracts_estimate FROM first WHERE cpv IS NOT NULL GROUP BY 1 "
     "HAVING count(*) >= 0.01 * (SELECT count(*) FROM first WHERE cpv IS NOT NULL)"
 )
+
+FRAMEWORK_EXPIRY_EXPOSURE_SQL = _with(_TYPED, _FIRST) + (
+    "SELECT agreement_code, month, contracts, total_value, CASE WHEN all_value <> 0 THEN total_value::DOUBLE / all_value::DOUBLE END AS share, "
+    "end_date, CAST(date_diff('month', month, end_date) AS INT) AS months_left FROM "
+    "(SELECT *, sum(total_value) OVER (PARTITION BY month) AS all_value FROM "
+    f"(SELECT {_code('DescrAcordoQuadro')} AS agreement_code, date_trunc('month', dataPublicacao)::DATE AS month, count(*) AS contracts, "
+    "CAST(coalesce(sum(precoContratual), 0) AS DECIMAL(28,2)) AS total_value FROM first "
+    "WHERE dataPublicacao IS NOT NULL AND DescrAcordoQuadro IS NOT NULL GROUP BY 1, 2)) "
+    "LEFT JOIN framework_agreements USING (agreement_code)"
+)
+SPLIT_AWARD_SUSPECTS_SQL = _with(_TYPED, _FIRST) + (
+    "SELECT buyer_code, cpv_code, min(d) AS first_date, max(d) AS last_date, count(*) AS contracts, "
+    "CAST(sum(p) AS DECIMAL(28,2)) AS total_value, list_sort(list(idcontrato)) AS contract_ids FROM "
+    "(SELECT *, count(*) FILTER (WHERE before IS NULL OR d - before > 7) OVER (PARTITION BY buyer_code, cpv_code ORDER BY d, idcontrato) AS run FROM "
+    "(SELECT *, lag(d) OVER (PARTITION BY buyer_code, cpv_code ORDER BY d, idcontrato) AS before FROM "
+    f"(SELECT idcontrato, dataPublicacao::DATE AS d, precoContratual AS p, {_code('adjudicante')} AS buyer_code, {_code('cpv')} AS cpv_code "
+    "FROM first WHERE dataPublicacao IS NOT NULL AND adjudicante IS NOT NULL AND cpv IS NOT NULL "
+    "AND precoContratual >= 15000 AND precoContratual < 20000))) GROUP BY buyer_code, cpv_code, run HAVING count(*) >= 2"
+)

@@ -184,6 +184,53 @@ def framework_agreement_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def framework_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value placed under each framework agreement by month, and how many months it still runs.
+
+    `share` is the agreement's part of all framework value of the month. Agreements that have
+    expired or are not in the register keep their rows; `months_left` is negative after the end.
+    """
+    placed = _dated(spark, data_dir, ["DescrAcordoQuadro", "precoContratual"]).filter(F.col("DescrAcordoQuadro").isNotNull())
+    by_month = placed.groupBy(code_of("DescrAcordoQuadro").alias("agreement_code"), "month").agg(
+        F.count(F.lit(1)).alias("contracts"), _money_sum_or_zero().alias("total_value")
+    )
+    totals = by_month.groupBy("month").agg(F.sum("total_value").alias("_all"))
+    register = read_table(spark, data_dir, "framework_agreements").select("agreement_code", "end_date")
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    return by_month.join(totals, "month").join(register, "agreement_code", "left").select(
+        "agreement_code", "month", "contracts", "total_value",
+        F.try_divide(F.col("total_value").cast("double"), F.col("_all").cast("double")).alias("share"),
+        "end_date", (months("end_date") - months("month")).cast("int").alias("months_left"),
+    )
+
+
+def split_award_suspects(
+    spark: SparkSession, data_dir: str, threshold: str = "20000.00", lower: str = "15000.00", gap_days: int = 7
+) -> DataFrame:
+    """Runs of contracts of one buyer and category priced just below the direct-award threshold.
+
+    A contract published at most `gap_days` after the one before it belongs to the same run; runs
+    of two or more are returned. Only prices from `lower` up to the threshold count.
+    """
+    price = F.col("precoContratual")
+    near = _dated(spark, data_dir, ["adjudicante", "cpv", "dataPublicacao", "precoContratual"]).filter(
+        (price >= F.lit(lower).cast("decimal(18,2)")) & (price < F.lit(threshold).cast("decimal(18,2)"))
+        & F.col("adjudicante").isNotNull() & F.col("cpv").isNotNull()
+    ).select(code_of("adjudicante").alias("buyer_code"), code_of("cpv").alias("cpv_code"), "idcontrato", "dataPublicacao", "precoContratual")
+    # Runs are found among days, of which a buyer and category have few however many contracts they have.
+    pair = ["buyer_code", "cpv_code"]
+    days = near.groupBy(*pair, "dataPublicacao").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("precoContratual").alias("value"), F.collect_list("idcontrato").alias("ids")
+    )
+    in_order = Window.partitionBy(*pair).orderBy("dataPublicacao")
+    begins = F.coalesce(F.date_diff("dataPublicacao", F.lag("dataPublicacao").over(in_order)) > gap_days, F.lit(True))
+    runs = days.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(in_order))
+    return runs.groupBy(*pair, "_run").agg(
+        F.min("dataPublicacao").alias("first_date"), F.max("dataPublicacao").alias("last_date"), F.sum("n").alias("contracts"),
+        F.sum("value").cast("decimal(28,2)").alias("total_value"), F.array_sort(F.flatten(F.collect_list("ids"))).alias("contract_ids"),
+    ).filter("contracts >= 2").drop("_run")
+
+
 def centralised_share_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_versions(contract_rows(spark, data_dir), ["adjudicante", "ProcedimentoCentralizado"])
     per = (

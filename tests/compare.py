@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 
-def duck(data_dir: str, tables=("contract_rows", "place_codes", "export_lines")):
+def duck(data_dir: str, tables=("contract_rows", "place_codes", "framework_agreements", "export_lines")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
