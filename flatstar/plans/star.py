@@ -12,18 +12,23 @@ Two variants share one set of dimension builders:
 
 All dimensions and bridges are built from every row, repeats included,
 before the fact keeps the first row per contract. Text compares exactly.
-Each builder is a lazy plan: it reads only the columns it needs.
+Each builder of one dimension is a lazy plan that reads only the columns it
+needs. A fact or a whole star takes its dimensions from `dimensions`, which
+finds the members of all of them in one pass and writes those down.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.functions import as_empty, as_null, code_of, items, level, name_of
 from flatstar.operators import first_per_key, lookup_key, number_by_first_seen
 from flatstar.plans.stage import SEQ, filled, first_normal_form, typed
 from flatstar.schema import STAR_TABLES
+from flatstar.session import materialize
 
 PLACE = ["Pais", "Distrito", "Concelho"]
 TYPE_PAIR = ["tipoContrato", "tipoprocedimento"]
@@ -150,17 +155,63 @@ def dim_municipality(rows: DataFrame, districts: DataFrame | None = None) -> Dat
     )
 
 
-# Facts ---------------------------------------------------------------------
+# Several dimensions from one pass --------------------------------------------
+
+#: Numbered dimensions: their id and their columns.
+SURROGATES = {
+    "T_LOCALIZACAO": ("idLocalizacao", PLACE),
+    "T_TIPO_CONTRATO": ("idTipoContrato", TYPE_PAIR),
+    "T_FUNDAMENTACAO": ("idFundamentacao", ["fundamentacao"]),
+}
+
+#: Dimensions keyed by a code of the export: the cell, the code and the name.
+NATURALS = {
+    "T_ADJUDICANTE": ("adjudicante", "idAdjudicante", "NomeAdjudicante"),
+    "T_ADJUDICATARIO": ("adjudicatarios", "idAdjudicatario", "NomeAdjudicatario"),
+    "T_CPV": ("cpv", "CodigoCPV", "DescricaoCPV"),
+}
+
+
+def dimensions(rows: DataFrame, tables: Sequence[str], every_item: bool = False) -> dict[str, DataFrame]:
+    """The named dimensions, all from one pass over `rows`.
+
+    The pass groups whole cells and keeps where each first appears. These
+    distinct cells are written once; splitting, naming and numbering then read
+    only them. With `every_item` each supplier and place of a cell is a member
+    (the clean star), otherwise the cell is one member.
+    """
+
+    def cell(table: str) -> Column:
+        found = {**{t: [n[0]] for t, n in NATURALS.items()}, "T_LOCALIZACAO": ["localExecucao"]}.get(table) or SURROGATES[table][1]
+        a, b = [as_empty(c) for c in found] if len(found) == 2 else [as_empty(found[0]), F.lit(None).cast("string")]
+        return F.struct(F.lit(table).alias("table"), a.alias("a"), b.alias("b"))
+
+    found = rows.select(SEQ, F.explode(F.array(*[cell(t) for t in tables])).alias("m")).select(SEQ, "m.*")
+    cells = materialize(found.groupBy("table", "a", "b").agg(F.min(SEQ).alias(SEQ)))
+    built = {}
+    for table in tables:
+        own = cells.filter(F.col("table") == table)
+        split = every_item and table in ("T_LOCALIZACAO", "T_ADJUDICATARIO")
+        own = own.select(SEQ, F.posexplode(items("a")).alias("pos", "a")) if split else own.withColumn("pos", F.lit(0))
+        if table in NATURALS:
+            _, code, name = NATURALS[table]
+            parts = own.select(SEQ, "pos", code_of("a").alias(code), name_of("a").alias(name))
+            parts = parts.filter(F.col(code) != "") if table == "T_ADJUDICATARIO" else parts
+            built[table] = parts.groupBy(code).agg(F.min_by(name, F.struct(SEQ, "pos")).alias(name))
+        else:
+            key, cols = SURROGATES[table]
+            values = [level("a", i) for i in range(3)] if table == "T_LOCALIZACAO" else [F.col("a"), F.col("b")]
+            placed = own.select(SEQ, "pos", *[v.alias(c) for v, c in zip(values, cols)])
+            built[table] = number_by_first_seen(placed, cols, [SEQ, "pos"], key)
+    return built
 
 
-def _given(dims: dict[str, DataFrame], name: str, build, rows: DataFrame) -> DataFrame:
-    found = dims.get(name)
-    return found if found is not None else build(rows)
+# Facts ---------------------------------------------------------------------
 
 FACT_COLUMNS = [name for name, _, _ in STAR_TABLES["T_FATO_CONTRATO"]]
 
 
-def _fact_base(rows: DataFrame, first_place_only: bool) -> DataFrame:
+def fact_base(rows: DataFrame, first_place_only: bool = False) -> DataFrame:
     """First row per contract id ('' when missing), staged and typed, before key lookups."""
     stage = first_normal_form(rows, first_place_only=first_place_only)
     first = first_per_key(stage, ["idcontrato"], [SEQ])
@@ -181,68 +232,50 @@ def _fact_base(rows: DataFrame, first_place_only: bool) -> DataFrame:
     )
 
 
-def _resolve(base: DataFrame, locations: DataFrame, types: DataFrame, bases: DataFrame) -> DataFrame:
-    fact = lookup_key(base, locations, PLACE, "idLocalizacao")
-    fact = lookup_key(fact, types, TYPE_PAIR, "idTipoContrato")
-    fact = lookup_key(fact, bases, ["fundamentacao"], "idFundamentacao")
+def _resolve(rows: DataFrame, dims: dict[str, DataFrame], every_item: bool) -> DataFrame:
+    missing = [name for name in SURROGATES if name not in dims]
+    dims = {**dims, **(dimensions(rows, missing, every_item) if missing else {})}
+    fact = fact_base(rows, first_place_only=every_item)
+    for name, (key, cols) in SURROGATES.items():
+        fact = lookup_key(fact, dims[name], cols, key)
     return fact.select(*FACT_COLUMNS)
 
 
 def fact_contract(rows: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Compat fact: first row per contract with typed measures and five foreign keys."""
-    dims = dims or {}
-    return _resolve(
-        _fact_base(rows, first_place_only=False),
-        _given(dims, "T_LOCALIZACAO", dim_location, rows),
-        _given(dims, "T_TIPO_CONTRATO", dim_contract_type, rows),
-        _given(dims, "T_FUNDAMENTACAO", dim_legal_basis, rows),
-    )
+    return _resolve(rows, dims or {}, every_item=False)
 
 
 def fact_contract_clean(rows: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Clean fact: as the compat fact, but the place key names the first place listed."""
-    dims = dims or {}
-    return _resolve(
-        _fact_base(rows, first_place_only=True),
-        _given(dims, "T_LOCALIZACAO", dim_location_clean, rows),
-        _given(dims, "T_TIPO_CONTRATO", dim_contract_type, rows),
-        _given(dims, "T_FUNDAMENTACAO", dim_legal_basis, rows),
-    )
+    return _resolve(rows, dims or {}, every_item=True)
 
 
 def compat_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     """The seven non-fact tables of the compat star, by table name."""
-    return {
-        "T_ADJUDICANTE": dim_buyer(rows),
-        "T_ADJUDICATARIO": dim_supplier(rows),
-        "T_CPV": dim_cpv(rows),
-        "T_CONTRATO_ADJUDICATARIO": bridge_supplier_first(rows),
-        "T_LOCALIZACAO": dim_location(rows),
-        "T_TIPO_CONTRATO": dim_contract_type(rows),
-        "T_FUNDAMENTACAO": dim_legal_basis(rows),
-    }
+    return {**dimensions(rows, [*NATURALS, *SURROGATES]), "T_CONTRATO_ADJUDICATARIO": bridge_supplier_first(rows)}
 
 
 def compat_star(rows: DataFrame) -> dict[str, DataFrame]:
-    """All eight compat tables; the fact reuses the dimension plans."""
+    """All eight compat tables; the fact reuses the dimensions."""
     dims = compat_dimensions(rows)
     return {"T_FATO_CONTRATO": fact_contract(rows, dims), **dims}
 
 
-def clean_star(rows: DataFrame) -> dict[str, DataFrame]:
-    """The nine clean tables: the compat ones with every supplier and place, plus the place bridge."""
-    locations = dim_location_clean(rows)
-    dims = {
-        "T_ADJUDICANTE": dim_buyer(rows),
-        "T_ADJUDICATARIO": dim_supplier_clean(rows),
-        "T_CPV": dim_cpv(rows),
+def clean_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """The clean star's six dimensions: the compat ones with every supplier and place."""
+    return dimensions(rows, [*NATURALS, *SURROGATES], every_item=True)
+
+
+def clean_star(rows: DataFrame, dims: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The nine clean tables: fact, six dimensions (`dims` if given) and the bridges to suppliers and places."""
+    dims = dims or clean_dimensions(rows)
+    return {
+        "T_FATO_CONTRATO": fact_contract_clean(rows, dims),
+        **dims,
         "T_CONTRATO_ADJUDICATARIO": bridge_supplier_all(rows),
-        "T_LOCALIZACAO": locations,
-        "T_TIPO_CONTRATO": dim_contract_type(rows),
-        "T_FUNDAMENTACAO": dim_legal_basis(rows),
-        "T_CONTRATO_LOCALIZACAO": bridge_location(rows, locations),
+        "T_CONTRATO_LOCALIZACAO": bridge_location(rows, dims["T_LOCALIZACAO"]),
     }
-    return {"T_FATO_CONTRATO": fact_contract_clean(rows, dims), **dims}
 
 
 def relational_contracts(rows: DataFrame) -> DataFrame:
@@ -264,15 +297,19 @@ def relational_contracts(rows: DataFrame) -> DataFrame:
     )
 
 
-def relational_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """The seven tables of the alternative relational design."""
-    locations = dim_location_clean(rows)
+def relational_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions of the alternative relational design, from one pass."""
+    dims = dimensions(rows, [*NATURALS, "T_LOCALIZACAO"], every_item=True)
+    names = {"ADJUDICANTES": "T_ADJUDICANTE", "CPV_CODIGOS": "T_CPV", "ADJUDICATARIOS": "T_ADJUDICATARIO", "LOCALIZACOES": "T_LOCALIZACAO"}
+    return {name: dims[table] for name, table in names.items()}
+
+
+def relational_tables(rows: DataFrame, dims: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The seven tables of the alternative relational design, with its dimensions (`dims` if given)."""
+    dims = dims or relational_dimensions(rows)
     return {
         "CONTRATOS": relational_contracts(rows),
-        "ADJUDICANTES": dim_buyer(rows),
-        "CPV_CODIGOS": dim_cpv(rows),
-        "ADJUDICATARIOS": dim_supplier_clean(rows),
-        "LOCALIZACOES": locations,
+        **dims,
         "CONTRATOS_ADJUDICATARIOS": bridge_supplier_all(rows),
-        "CONTRATOS_LOCALIZACOES": bridge_location(rows, locations),
+        "CONTRATOS_LOCALIZACOES": bridge_location(rows, dims["LOCALIZACOES"]),
     }

@@ -281,7 +281,6 @@ def sql_contracts_by_buyer(
     rows = _rows(spark, data_dir)
     if buyer is None:
         buyer = busiest_buyer(rows) or ""
-    tables = star.compat_star(rows)
+    # The statement asks for no place, type or legal basis, so the fact needs no numbered keys.
+    tables = {"T_FATO_CONTRATO": star.fact_base(rows), "T_ADJUDICANTE": star.dim_buyer(rows), "T_CPV": star.dim_cpv(rows)}
     return contracts_by_buyer(spark, tables, buyer, date_from, date_to)
-
-

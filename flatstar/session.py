@@ -50,6 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
     write job computes the plan once (an RDD checkpoint would compute it twice
     unless cached), and the files keep types and column statistics. Spark
     deletes the write's shuffle files when it ends, since nothing reads them again.
+    The files themselves go when the application ends, or earlier by `discard`.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "materialized")
@@ -61,13 +62,18 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set(_CLEAN_UP, before)
     result = spark.read.parquet(path)
     _written[result] = path
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
     return result
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def discard(*frames: DataFrame) -> None:
     """Delete the files behind frames that `materialize` returned, once nothing will read them again."""
     for df in frames:
-        path = _written.pop(df)
-        spark = df.sparkSession
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        files, target = _file_system(df.sparkSession, _written.pop(df))
+        files.delete(target, True)
