@@ -6,7 +6,8 @@ its own alphabet (digits, and the lower and upper case of a script) by a keyed
 amount that depends on the characters before it; then the same is done from
 the other end. Both steps can be undone, so two values never share a surrogate
 by design, and punctuation, case, script and length stay. The parts of an
-address (IPv4) move within 0 to 255 in the same way. A given name after a title
+address (IPv4) move within 0 to 255 in the same way. A payment card's number keeps
+its brand and gets a right check digit. A given name after a title
 becomes another one of the same gender and script, if the lists below have it.
 
 `collisions` checks distinctness over a whole corpus.
@@ -40,7 +41,12 @@ EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d.]*\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 NAME = rf"(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-KINDS = {"email": EMAIL, "address": ADDRESS, "phone": PHONE, "name": NAME}
+#: 13 to 19 digits in the groups that payment cards have; `_passes` tells cards from other numbers.
+CARD = (
+    r"(?<![\p{L}\d]|\d\.)(?:\d{16}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}"
+    r"|4\d{12}|(?:4|5[0678]|6)\d{15,17}\d)(?![\p{L}\d]|\.\d)"
+)
+KINDS = {"email": EMAIL, "address": ADDRESS, "phone": PHONE, "card": CARD, "name": NAME}
 ANY = "|".join(KINDS.values())
 
 
@@ -84,8 +90,25 @@ def _given_name(name: Column, key: str) -> Column:
     return out
 
 
+def _weight(number: Column, first: int) -> Column:
+    """Luhn sum of the digits from the right; those at odd places count double, where the last is at place `first`."""
+    digits = F.filter(F.split(F.reverse(F.regexp_replace(number, r"\D", "")), ""), lambda d: d != "")
+    counted = F.transform(digits.cast("array<int>"), lambda d, i: F.when((i + first) % 2 == 0, d).when(d > 4, 2 * d - 9).otherwise(2 * d))
+    return F.aggregate(counted, F.lit(0), lambda total, d: total + d)
+
+
+def _passes(number: Column) -> Column:
+    return _weight(number, 0) % 10 == 0
+
+
+def _card(value: Column, key: str) -> Column:
+    """Another number of the same card brand (its first two digits) and grouping, with a right check digit."""
+    middle = _once(F.substring(value, F.lit(3), F.length(value) - 3), lambda x: disguised(x, key))
+    return _once(F.concat(F.substring(value, 1, 2), middle), lambda x: F.concat(x, F.pmod(-_weight(x, 1), F.lit(10)).cast("string")))
+
+
 def surrogate(value: Column, key: str) -> Column:
-    """(kind, value, surrogate) of one match of `ANY`."""
+    """(kind, value, surrogate) of one match of `ANY`; a number that is no card has no kind and stays."""
     at, dot = F.instr(value, F.lit("@")), F.length(F.substring_index(value, ".", -1)) + 1
     hidden = lambda part: _once(part, lambda x: disguised(x, key))
     email = F.concat(hidden(F.substring(value, F.lit(1), F.length(value) - dot)), F.right(value, dot))
@@ -93,8 +116,8 @@ def surrogate(value: Column, key: str) -> Column:
     phone = F.concat(country, hidden(F.substring(value, F.length(country) + 1, F.length(value))))
     first = F.substring_index(value, " ", 1)
     name = F.concat(_once(first, lambda x: _given_name(x, key)), hidden(F.substring(value, F.length(first) + 1, F.length(value))))
-    kind = F.when(at > 0, "email").when(value.rlike(r"^\d+(\.\d+){3}$"), "address").when(value.rlike(r"^[+(]"), "phone").otherwise("name")
-    new = F.when(kind == "email", email).when(kind == "address", _address(value, key)).when(kind == "phone", phone).otherwise(name)
+    kind = F.when(at > 0, "email").when(value.rlike(r"^\d+(\.\d+){3}$"), "address").when(value.rlike(r"^[+(]"), "phone").when(~value.rlike(r"^\d"), "name").when(_passes(value), "card")
+    new = F.when(kind == "email", email).when(kind == "address", _address(value, key)).when(kind == "phone", phone).when(kind == "card", _card(value, key)).when(kind == "name", name).otherwise(value)
     return F.struct(kind.alias("kind"), value.alias("value"), new.alias("surrogate"))
 
 
@@ -108,9 +131,10 @@ def pseudonymized(documents: DataFrame, key: str) -> DataFrame:
     found = F.transform(matches(F.col("text"), ANY), lambda value: surrogate(value, key))
     none = F.array().cast("array<struct<kind:string,value:string,surrogate:string>>")
     pieces = F.transform(between(F.col("text"), ANY), lambda piece, i: F.concat(piece, F.coalesce(F.get(F.col("entities.surrogate"), i), F.lit(""))))
-    return documents.withColumn("entities", F.when(F.col("text").rlike(ANY), found).otherwise(none)).withColumn(
-        "text", F.when(F.size("entities") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    )
+    return documents.withColumn("entities", F.when(F.col("text").rlike(ANY), found).otherwise(none)).withColumns({
+        "text": F.when(F.size("entities") > 0, F.array_join(pieces, "")).otherwise(F.col("text")),
+        "entities": F.filter("entities", lambda e: e.kind.isNotNull()),
+    })
 
 
 def collisions(entities: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def test_surrogates_keep_type_and_identity(spark, tmp_path):
     assert len(got[7].text) == len(TEXTS[7])
 
 
+def test_payment_cards_get_numbers_that_pass_the_same_check(spark):
+    # Well-known test numbers of card brands, and made-up numbers that fail the check.
+    text = "pay 4111 1111 1111 1111, 5555555555554444 or 3782-822463-10005; order 4111111111111112 and 1234 5678 9012 3456."
+    got = s.pseudonymized(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first()
+    new = re.fullmatch(r"pay (41\d\d \d{4} \d{4} \d{4}), (55\d{14}) or (37\d\d-\d{6}-\d{5}); order 4111111111111112 and 1234 5678 9012 3456\.", got.text)
+    assert [e.kind for e in got.entities] == ["card"] * 3 and not set(new.groups()) & {e.value for e in got.entities}
+    for number in new.groups():
+        digits = [int(d) for d in reversed(re.sub(r"\D", "", number))]
+        assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
 def test_no_two_values_share_a_surrogate(spark):
     numbers = spark.range(4_000).selectExpr("id", "concat('+1 ', 2000000 + id * 7, ' a', id, '@x.org 10.1.', id div 250, '.', id % 250) AS text")
     entities = s.pseudonymized(numbers, "k").selectExpr("inline(entities)")
