@@ -1,4 +1,6 @@
-from flatstar.llm.licenses import known_texts, licensed
+import textwrap
+
+from flatstar.llm.licenses import full_texts, known_texts, licensed
 
 
 def test_equal_texts_are_found_whatever_their_spelling(spark):
@@ -15,3 +17,18 @@ def test_equal_texts_are_found_whatever_their_spelling(spark):
     }
     assert licensed(df.limit(0), known_texts(spark)).count() == 0
     assert licensed(df, known_texts(spark).limit(0)).count() == 0
+
+
+def test_full_texts_are_found_alone_and_within_documents(spark):
+    full = {}
+    for name, text in full_texts():
+        full[name] = max(full.get(name, ""), text, key=len)
+    wrapped = lambda name, width: "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in full[name].split("\n\n"))
+    comment = "\n".join(f" * {line}" for line in wrapped("BSD-3-Clause", 60).splitlines())
+    texts = {
+        1: full["MIT"], 2: full["Apache-2.0"], 3: f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n{wrapped('MIT', 50)}\n\nMore text.",
+        4: f"/*\n * Copyright 2019 Someone. All rights reserved.\n *\n{comment}\n */\ncode", 5: f"Notes\n\n{full['GPL-3.0']}\n\nend", 6: full["MIT"][:500],
+    }
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {(r.doc_id, r.license_id, r.whole) for r in licensed(df, known_texts(spark)).collect()}
+    assert got == {(1, "MIT", True), (2, "Apache-2.0", True), (3, "MIT", False), (4, "BSD-3-Clause", False), (5, "GPL-3.0", False)}
