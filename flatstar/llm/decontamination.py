@@ -6,6 +6,10 @@ lose case and outer punctuation. Windows of 8 template words of documents are
 joined with those of the items. A shared window counts if its slots agree: two
 slots hold the same value in the document exactly if they do in the item.
 
+Names also begin sentences, where other words are capitalised too. So each text
+has a second form, in which a capitalised word there is a name as well; items
+are found in either form.
+
 Windows of documents that can't be an item's are left out where they are read,
 by a bit table of fixed size; a false hit there is harmless.
 """
@@ -59,22 +63,25 @@ def _descriptions() -> Remembered:
     return Remembered(_described)
 
 
-def templates(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each window of `WINDOW` template words, and of each word its value if it fills a slot, else 0."""
+def templates(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """In both forms: hash of each window of `WINDOW` template words, and of each word its value if it fills a slot, else 0."""
     words = coded(words_of(text), _descriptions(), np.uint64)
     if len(words) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))] * 2
     kind, ends = words & np.uint64(3), (words & np.uint64(_ENDS)) > 0
     number, after = kind == _NUMBER_KIND, np.zeros(len(words), bool)
     after[1:] = number[:-1]
     inside = np.zeros(len(words), bool)
     inside[1:] = ~ends[:-1]
-    slot = number | (kind == _UNIT_KIND) & after | (kind == _CAPITAL_KIND) & inside
-    bare = words & ~np.uint64(7)
+    value, capital = number | (kind == _UNIT_KIND) & after, kind == _CAPITAL_KIND
+    return [_form(words & ~np.uint64(7), kind, value | names) for names in (capital & inside, capital)]
+
+
+def _form(bare: np.ndarray, kind: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     template = np.where(slot, kind, bare)
-    windows = np.zeros(len(words) - WINDOW + 1, np.uint64)
+    windows = np.zeros(len(bare) - WINDOW + 1, np.uint64)
     for i in range(WINDOW):
-        windows = (windows ^ (windows >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + template[i : len(words) - WINDOW + 1 + i]
+        windows = (windows ^ (windows >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + template[i : len(bare) - WINDOW + 1 + i]
     return windows ^ (windows >> np.uint64(29)), np.where(slot, bare, 0)
 
 
@@ -83,45 +90,46 @@ def _windows(text: Column, bits=None) -> Column:
 
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            hashes, slots, ends = [], [], [0]
+            hashes, slots, forms, ends = [], [], [], [0]
             for one in texts.to_pylist():
-                windows, values = templates(one)
-                at = np.flatnonzero(bits.value[windows % np.uint64(BITS)]) if bits else np.arange(len(windows))
-                hashes.append(windows[at].view(np.int64))
-                if len(at):
-                    slots.append(values[at[:, None] + np.arange(WINDOW)].view(np.int64).reshape(-1))
-                ends.append(ends[-1] + len(at))
+                for form, (windows, values) in enumerate(templates(one)):
+                    at = np.flatnonzero(bits.value[windows % np.uint64(BITS)]) if bits else np.arange(len(windows))
+                    hashes.append(windows[at].view(np.int64))
+                    forms.append(np.full(len(at), form, np.int32))
+                    if len(at):
+                        slots.append(values[at[:, None] + np.arange(WINDOW)].view(np.int64).reshape(-1))
+                ends.append(sum(map(len, hashes[-2:])) + ends[-1])
             values = pa.array(np.concatenate(slots) if slots else np.zeros(0, np.int64))
             slot_lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, WINDOW), pa.int32()), values)
-            rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes)), slot_lists], ["window", "slots"])
+            rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes)), slot_lists, pa.array(np.concatenate(forms))], ["window", "slots", "form"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
-    return F.explode(F.arrow_udf(found, "array<struct<window: bigint, slots: array<bigint>>>")(text))
+    return F.explode(F.arrow_udf(found, "array<struct<window: bigint, slots: array<bigint>, form: int>>")(text))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_windows, item_windows): the items found in documents.
 
-    An item is found if a document has at least half of its distinct windows.
+    An item is found if a document has at least half of its distinct windows in
+    one form; the counts are those of the first form that does.
     Items and texts of under 8 words, null texts and rows with a null id are
     found nowhere. Repeated rows count once; further columns are ignored.
     """
     spark = documents.sparkSession
     items = benchmark.filter("item_id is not null").select("item_id", _windows(F.col("text")).alias("w")).select("item_id", "w.*").distinct()
     pattern = lambda slots: F.transform(slots, lambda x: F.array_position(slots, x))
-    items = items.select("item_id", "window", pattern(F.col("slots")).alias("pattern")).distinct()
+    items = items.select("item_id", "form", "window", pattern(F.col("slots")).alias("pattern")).distinct()
     # At most BITS marks come to the driver, however large the benchmark is.
     marks = items.select(F.pmod(F.conv(F.hex("window"), 16, 10).cast("decimal(20,0)"), F.lit(BITS)).cast("int").alias("mark")).distinct().toArrow()
     table = np.zeros(BITS, bool)
     table[marks.column("mark").to_numpy()] = True
     bits = spark.sparkContext.broadcast(table)
     own = documents.filter("doc_id is not null").select("doc_id", _windows(F.col("text"), bits).alias("w")).select("doc_id", "w.*")
-    own = own.select("doc_id", "window", pattern(F.col("slots")).alias("pattern"))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("item_windows"))
-    shared = own.join(items, ["window", "pattern"]).groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n_windows"))
-    return shared.join(sizes, "item_id").filter(100 * F.col("n_windows") >= FOUND_PERCENT * F.col("item_windows")).select(
-        "doc_id", "item_id", "n_windows", "item_windows"
-    )
+    own = own.select("doc_id", "form", "window", pattern(F.col("slots")).alias("pattern"))
+    sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("item_windows"))
+    shared = own.join(items, ["form", "window", "pattern"]).groupBy("doc_id", "item_id", "form").agg(F.count_distinct("window").alias("n_windows"))
+    found = shared.join(sizes, ["item_id", "form"]).filter(100 * F.col("n_windows") >= FOUND_PERCENT * F.col("item_windows"))
+    return found.groupBy("doc_id", "item_id").agg(*(F.min_by(x, "form").alias(x) for x in ("n_windows", "item_windows")))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

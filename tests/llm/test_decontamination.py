@@ -24,3 +24,11 @@ def test_finds_items_also_with_other_values(spark):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 13, 14, 15, 16, 17]
     assert contaminated(documents, benchmark.limit(0)).count() == 0
     assert contaminated(documents.limit(0), benchmark).count() == 0
+
+
+def test_finds_items_with_other_names_at_the_start_of_sentences(spark):
+    item = "John has 12 apples. Anna has 7 apples. How many apples do they have together?"
+    other = item.replace("John", "Ravi").replace("Anna", "Zoe")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, other), (2, item), (3, other.replace("Zoe", "Ravi"))], "doc_id long, text string")
+    assert {(r.doc_id, r.n_windows, r.item_windows) for r in contaminated(documents, benchmark).collect()} == {(1, 8, 8), (2, 8, 8), (3, 7, 8)}
