@@ -46,6 +46,7 @@ CARD = (
     r"(?<![\p{L}\d]|\d\.)(?:\d{16}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}"
     r"|4\d{12}|(?:4|5[0678]|6)\d{15,17}\d)(?![\p{L}\d]|\.\d)"
 )
+NAME_PART = r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})"
 KINDS = {"email": EMAIL, "address": ADDRESS, "phone": PHONE, "card": CARD, "name": NAME}
 ANY = "|".join(KINDS.values())
 
@@ -114,23 +115,36 @@ def surrogate(value: Column, key: str) -> Column:
     email = F.concat(hidden(F.substring(value, F.lit(1), F.length(value) - dot)), F.right(value, dot))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     phone = F.concat(country, hidden(F.substring(value, F.length(country) + 1, F.length(value))))
-    first = F.substring_index(value, " ", 1)
-    name = F.concat(_once(first, lambda x: _given_name(x, key)), hidden(F.substring(value, F.length(first) + 1, F.length(value))))
+    name = F.array_join(F.transform(F.split(value, " "), lambda part: _given_name(part, key)), " ")
     kind = F.when(at > 0, "email").when(value.rlike(r"^\d+(\.\d+){3}$"), "address").when(value.rlike(r"^[+(]"), "phone").when(~value.rlike(r"^\d"), "name").when(_passes(value), "card")
     new = F.when(kind == "email", email).when(kind == "address", _address(value, key)).when(kind == "phone", phone).when(kind == "card", _card(value, key)).when(kind == "name", name).otherwise(value)
     return F.struct(kind.alias("kind"), value.alias("value"), new.alias("surrogate"))
 
 
+def _mentions_replaced(piece: Column, names: Column) -> Column:
+    """`piece` with the surrogate of each word that the map `names` has."""
+    words = matches(piece, NAME_PART)
+    new = F.transform(words, lambda word: F.coalesce(F.try_element_at(names, word), word))
+    return _once(new, lambda new: F.array_join(F.transform(between(piece, NAME_PART), lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), ""))
+
+
 def pseudonymized(documents: DataFrame, key: str) -> DataFrame:
     """`documents` with surrogates in `text` and a column `entities`: kind, value and surrogate of each match.
 
+    The parts of a name that stands after a title are replaced wherever else the
+    same text has them; `entities` lists the names after titles only.
     A text without personal data stays as it is; null stays null. Rows are
     treated one by one, so repeated rows and null ids don't matter; only an
     existing column `entities` is replaced.
     """
     found = F.transform(matches(F.col("text"), ANY), lambda value: surrogate(value, key))
     none = F.array().cast("array<struct<kind:string,value:string,surrogate:string>>")
-    pieces = F.transform(between(F.col("text"), ANY), lambda piece, i: F.concat(piece, F.coalesce(F.get(F.col("entities.surrogate"), i), F.lit(""))))
+    parts = lambda e: F.arrays_zip(F.split(e.value, " ").alias("old"), F.split(e.surrogate, " ").alias("new"))
+    titled = F.filter("entities", lambda e: e.kind == "name")
+    around = between(F.col("text"), ANY)
+    names = F.map_from_entries(F.array_distinct(F.flatten(F.transform(titled, parts))))
+    clear = F.when(F.size(titled) > 0, _once(names, lambda names: F.transform(around, lambda piece: _mentions_replaced(piece, names)))).otherwise(around)
+    pieces = F.transform(clear, lambda piece, i: F.concat(piece, F.coalesce(F.get(F.col("entities.surrogate"), i), F.lit(""))))
     return documents.withColumn("entities", F.when(F.col("text").rlike(ANY), found).otherwise(none)).withColumns({
         "text": F.when(F.size("entities") > 0, F.array_join(pieces, "")).otherwise(F.col("text")),
         "entities": F.filter("entities", lambda e: e.kind.isNotNull()),

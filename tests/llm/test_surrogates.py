@@ -37,6 +37,15 @@ def test_payment_cards_get_numbers_that_pass_the_same_check(spark):
         assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_a_person_keeps_one_surrogate_throughout_a_text(spark):
+    # Made up for the test.
+    text = "Mr John Smith came. Mr Smith sat. John Smith and Smith's dog left; Smithson stayed."
+    got = s.pseudonymized(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first().text
+    given, surname = re.match(r"Mr (\w+) (\w+) came", got).groups()
+    assert {given, surname}.isdisjoint({"John", "Smith"})
+    assert got == f"Mr {given} {surname} came. Mr {surname} sat. {given} {surname} and {surname}'s dog left; Smithson stayed."
+
+
 def test_no_two_values_share_a_surrogate(spark):
     numbers = spark.range(4_000).selectExpr("id", "concat('+1 ', 2000000 + id * 7, ' a', id, '@x.org 10.1.', id div 250, '.', id % 250) AS text")
     entities = s.pseudonymized(numbers, "k").selectExpr("inline(entities)")
