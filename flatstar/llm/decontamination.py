@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.llm.words import Remembered, coded, words_of
+from flatstar.llm.words import Remembered, coded, words_of, worker_memory
 from flatstar.sources.tables import read_table
 
 WINDOW = 8
@@ -57,15 +56,14 @@ def _described(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(bare.lower().encode("utf-8", "surrogatepass")) & ~7 | kind | ends
 
 
-@lru_cache(maxsize=1)
 def _descriptions() -> Remembered:
-    """What is known of words, shared by the tasks of a worker process."""
+    """What is known of words."""
     return Remembered(_described)
 
 
 def templates(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     """In both forms: hash of each window of `WINDOW` template words, and of each word its value if it fills a slot, else 0."""
-    words = coded(words_of(text), _descriptions(), np.uint64)
+    words = coded(words_of(text), worker_memory(_descriptions), np.uint64)
     if len(words) < WINDOW:
         return [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))] * 2
     kind, ends = words & np.uint64(3), (words & np.uint64(_ENDS)) > 0

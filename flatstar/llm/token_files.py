@@ -14,7 +14,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatstar.llm.packing import pack, unpack
-from flatstar.llm.words import Remembered
+from flatstar.llm.words import Remembered, worker_memory
 from flatstar.session import scratch_dir
 from flatstar.sources.tables import read_table
 
@@ -94,12 +93,6 @@ class WordwiseEncoder:
             return b"".join([self._ids(first), *map(self.later.__getitem__, later), *last])
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer_json: str) -> WordwiseEncoder:
-    """The encoder that all tasks of one worker process share."""
-    return WordwiseEncoder(tokenizer_json)
-
-
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode `text` of every row of `documents` and write the ids below `path` in ascending `doc_id` order.
 
@@ -112,7 +105,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> N
         tokenizer_json = spark.sparkContext.broadcast(file.read())
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = worker_encoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_memory(WordwiseEncoder, tokenizer_json.value), TaskContext.get().partitionId(), 0
         schema = pa.schema(
             {"part": pa.int32(), "start": pa.int64(), "n_ids": pa.int64(), "doc_ids": pa.list_(pa.int64()),
              "lengths": pa.list_(pa.int64()), "block_starts": pa.list_(pa.int32()), "blocks": pa.binary()}

@@ -7,6 +7,7 @@ U+0009 to U+000D. No other Unicode space ends a word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,16 @@ class Remembered(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def worker_memory(make: Callable, *args):
+    """What `make(*args)` gives, shared by the tasks of a worker process until they ask for another.
+
+    Workers outlive a job's stages. With one memory at a time, a stage doesn't
+    hold on to the words that an earlier one looked up.
+    """
+    return make(*args)
+
+
 class Codes(dict):
     """Numbers keys 0, 1, 2... as they first appear."""
 
