@@ -10,10 +10,10 @@ candidates move, and counts are summed before they do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatstar.llm.spans import between, matches, starts
+from flatstar.llm.spans import between, matches
 from flatstar.session import materialize
 from flatstar.sources.tables import read_table
 
@@ -26,20 +26,13 @@ COPIED_OWNERS = 3
 
 
 def _found(text: Column, order: int, pattern: str, value_group: int = 0) -> Column:
-    """Spans of one kind as (start, order, stop, digest of the value)."""
-    found, values = matches(text, pattern), matches(text, pattern, value_group)
-    places = starts(found, between(text, pattern))
-    spans = F.transform(
-        found,
-        lambda match, i: F.struct(
-            F.get(places, i).alias("start"),
-            F.lit(order).alias("order"),
-            (F.get(places, i) + F.length(match)).alias("stop"),
-            F.when(F.length(F.get(values, i)) >= 8, F.sha2(F.get(values, i), 256)).alias("digest"),
-        ),
+    """Matches of one kind: length of the match and of the text since the one before, and digest of the value."""
+    parts = F.arrays_zip(*(x.alias(name) for name, x in (("match", matches(text, pattern)), ("value", matches(text, pattern, value_group)), ("gap", between(text, pattern)))))
+    described = lambda p: F.struct(
+        F.lit(order).alias("order"), F.length(p.gap).alias("gap"), F.length(p.match).alias("length"), F.when(F.length(p.value) >= 8, F.sha2(p.value, 256)).alias("digest")
     )
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s.digest.isNotNull())).otherwise(F.array().cast(
-        "array<struct<start:int,order:int,stop:int,digest:string>>"))
+    found = F.transform(F.filter(parts, lambda p: p.match.isNotNull()), described)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<order:int,gap:int,length:int,digest:string>>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -57,32 +50,29 @@ def secrets(documents: DataFrame, repository: str, owner: str) -> DataFrame:
     itself; a null repository or owner isn't counted as one.
     """
     text = F.coalesce("text", F.lit(""))
-    spans = F.concat(_found(text, 0, ASSIGN, 2), _found(text, 1, ACCESS), _found(text, 2, HEX), _found(text, 3, OPAQUE))
+    found = F.concat(_found(text, 0, ASSIGN, 2), _found(text, 1, ACCESS), _found(text, 2, HEX), _found(text, 3, OPAQUE))
     rows = materialize(
-        documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), spans.alias("found"))
+        documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), found.alias("found"))
     )
-    candidates = rows.filter(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("s"))
-    owned = candidates.groupBy(F.col("s.digest").alias("digest")).agg(
-        F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
-    )
-    judged = candidates.select("row", "s", F.col("s.digest").alias("digest")).join(owned, "digest")
-    copied = F.col("owners") >= COPIED_OWNERS
+    # A running sum gives the places, so the work grows with the number of matches and no faster.
+    each = rows.filter(F.size("found") > 0).select("row", "repository", "owner", F.posexplode("found").alias("at", "m")).select("*", "m.*")
+    stop = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "order").orderBy("at")).cast("int")
+    span = F.struct((F.col("stop") - F.col("length")).alias("start"), "order", "stop")
+    candidates = each.withColumn("stop", stop).filter("digest is not null").select("row", "repository", "owner", "digest", span.alias("s"))
+    owned = candidates.groupBy("digest").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"))
+    judged = candidates.select("row", "s", "digest").join(owned, "digest")
+    copied, kind = F.col("owners") >= COPIED_OWNERS, F.col("s.order")
     per_row = judged.groupBy("row").agg(
+        *(F.count_if(kind == i).alias(f"n_{name}") for i, name in enumerate(KINDS[:3])),
+        F.count_if((kind == 3) & ~copied).alias("n_opaque"),
         F.count_if(~copied).alias("n_live"),
         F.count_if(copied).alias("n_copied"),
         F.max("repositories").alias("most_repositories"),
-        F.collect_list(F.when((F.col("s.order") < 3) | ~copied, F.col("s"))).alias("kept"),
-    )
-    base = F.filter("found", lambda s: s.order < 3)
-    count = lambda order, spans="found": F.size(F.filter(spans, lambda s: s.order == order)).cast("long")
-    return rows.join(per_row, "row", "left").select(
-        "doc_id",
-        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:3])),
-        _listed(base).alias("base"),
-        F.coalesce(_listed(F.col("kept")), F.lit("")).alias("spans"),
-        F.coalesce(count(3, "kept"), F.lit(0)).alias("n_opaque"),
-        *(F.coalesce(x, F.lit(0)).alias(x) for x in ("n_live", "n_copied", "most_repositories")),
+        _listed(F.collect_list(F.when(kind < 3, F.col("s")))).alias("base"),
+        _listed(F.collect_list(F.when((kind < 3) | ~copied, F.col("s")))).alias("spans"),
     )
+    found = rows.select("row", "doc_id").join(per_row, "row", "left")
+    return found.select("doc_id", *(F.coalesce(c, F.lit("" if c in ("base", "spans") else 0)).alias(c) for c in per_row.columns[1:]))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,3 @@ def between(text: Column, pattern: str) -> Column:
 
 def total_length(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0), lambda n, part: n + F.length(part))
-
-
-def starts(found: Column, around: Column) -> Column:
-    """Place of each match in code points from 0."""
-    return F.transform(found, lambda _, i: total_length(F.slice(around, 1, i + 1)) + F.when(i > 0, total_length(F.slice(found, 1, i))).otherwise(0))
