@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from flatstar.sources.text_export import accepted, read_records, rejected
 from flatstar.sources.text_files import read_lines
 
 
-def as_cells(records: DataFrame) -> DataFrame:
-    """Accepted records as a cell table: files follow each other by name, lines keep their order."""
-    last = records.groupBy("file_name").agg(F.max("line_no").alias("last"))
-    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    offsets = last.select("file_name", F.coalesce(F.sum("last").over(earlier), F.lit(0)).alias("offset"))
-    return records.join(offsets, "file_name").select(
+def as_cells(records: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Accepted records as a cell table: files follow each other by the columns `file`, lines keep their order."""
+    last = records.groupBy(*file).agg(F.max("line_no").alias("last"))
+    earlier = Window.orderBy(*file).rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    offsets = last.select(*file, F.coalesce(F.sum("last").over(earlier), F.lit(0)).alias("offset"))
+    return records.join(offsets, list(file)).select(
         (F.col("offset") + F.col("line_no")).alias(SEQ), F.col("file_name").alias("source_file"), *SOURCE_FIELDS
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from flatstar.session import materialize
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """(file_name, line_no, line) of every text file in the folder `path`, lines numbered from 1.
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8", glob: str = "*") -> DataFrame:
+    """(file_name, line_no, line) of the files in the folder `path` whose names match `glob`, lines numbered from 1.
 
     `encoding` is UTF-8 or a single-byte character set such as ISO-8859-1. A
     byte order mark at a file's start is dropped. Files are named without their folder.
@@ -24,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     block = [F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block")]
     text = F.decode(F.col("value").cast("binary"), encoding) if encoding.upper() != "UTF-8" else F.col("value")
     # Rows of a block follow each other in one task, so their generated ids do too.
-    read = materialize(spark.read.text(path).select(*block, F.monotonically_increasing_id().alias("at"), text.alias("line")))
+    read = materialize(spark.read.option("pathGlobFilter", glob).text(path).select(*block, F.monotonically_increasing_id().alias("at"), text.alias("line")))
     blocks = read.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
