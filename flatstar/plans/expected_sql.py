@@ -490,3 +490,25 @@ SPLIT_AWARD_SUSPECTS_SQL = _with(_TYPED, _FIRST) + (
     "FROM first WHERE dataPublicacao IS NOT NULL AND adjudicante IS NOT NULL AND cpv IS NOT NULL "
     "AND precoContratual >= 15000 AND precoContratual < 20000))) GROUP BY buyer_code, cpv_code, run HAVING count(*) >= 2"
 )
+
+_OTHERS = [c for c in FIELDS if c != "idcontrato"]
+CONTRACT_HISTORY_SQL = _with(
+    f"cells AS (SELECT {', '.join(f'{_nn(c)} AS {c}' for c in FIELDS)}, row_seq, ingested_at FROM contract_rows)",
+    f"marked AS (SELECT *, lag(row({', '.join(_OTHERS)})) OVER w IS DISTINCT FROM row({', '.join(_OTHERS)}) OR lag(row_seq) OVER w IS NULL AS new "
+    "FROM cells WHERE idcontrato IS NOT NULL WINDOW w AS (PARTITION BY idcontrato ORDER BY row_seq))",
+) + (
+    "SELECT idcontrato, CAST(row_number() OVER w AS INTEGER) AS version, row_seq, ingested_at AS valid_from, "
+    f"lead(ingested_at) OVER w AS valid_to, {', '.join(_OTHERS)} FROM marked WHERE new WINDOW w AS (PARTITION BY idcontrato ORDER BY row_seq)"
+)
+
+SUSPICIOUS_PRICES_SQL = _with(
+    _TYPED,
+    _FIRST,
+    f"priced AS (SELECT idcontrato, CASE WHEN length({_code('cpv')}) >= 2 THEN substr({_code('cpv')}, 1, 2) END AS division, "
+    "precoContratual FROM first WHERE precoContratual IS NOT NULL)",
+    "medians AS (SELECT division, quantile_disc(precoContratual, 0.5) AS m FROM priced GROUP BY 1)",
+) + (
+    "SELECT idcontrato, p.division, precoContratual, m AS division_median, CASE WHEN precoContratual < 0 THEN 'negative' ELSE 'huge' END AS reason "
+    "FROM priced p JOIN medians q ON p.division IS NOT DISTINCT FROM q.division "
+    "WHERE precoContratual < 0 OR (m > 0 AND CAST(precoContratual AS DECIMAL(28,2)) >= 1000 * CAST(m AS DECIMAL(28,2)))"
+)
