@@ -5,26 +5,26 @@ over time; each trigger reads up to `files_per_trigger` new files. State is
 kept by Structured Streaming in its checkpoint, and outputs go through
 idempotent batch sinks, so a restart from the checkpoint neither loses nor
 double-counts rows.
+
+Each contract's first version is the state of a streaming aggregation, so no
+row leaves the JVM. A row carries the time of the micro-batch that read it; a
+contract is put out only in the batch that its first version came with.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flatstar.functions import as_null, code_of
+from flatstar.operators import first_per_key
 from flatstar.plans.stage import typed
 from flatstar.streaming.sink import BatchSink
 
 MONEY = "decimal(28,2)"
 
-FIRST_STATE = "row_seq long, month date, cents long"
-DELTA_SCHEMA = "month date, d_contracts long, d_priced long, d_cents long"
+VALUE_SCHEMA = "idcontrato string, row_seq long, replaces boolean, month date, price decimal(18,2)"
+TOTAL_SCHEMA = f"month date, contracts long, priced long, value {MONEY}, updated boolean"
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -35,82 +35,70 @@ def read_arrivals(spark: SparkSession, source_dir: str, schema, files_per_trigge
     )
 
 
-def _track_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per contract: count its lowest-row_seq row once; retract and replace if a lower one arrives."""
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["row_seq"].idxmin()]
-        if best is None or row["row_seq"] < best["row_seq"]:
-            best = row
-    out = []
-    if state.exists:
-        seq, month, cents = state.get
-        if best["row_seq"] >= seq:
-            return
-        out.append((month, -1, -1 if cents is not None else 0, -(cents or 0)))
-    cents = None if pd.isna(best["cents"]) else int(best["cents"])
-    month = None if pd.isna(best["month"]) else best["month"]
-    out.append((month, 1, 1 if cents is not None else 0, cents or 0))
-    state.update((int(best["row_seq"]), month, cents))
-    yield pd.DataFrame(out, columns=["month", "d_contracts", "d_priced", "d_cents"])
-
-
-def first_version_deltas(rows: DataFrame) -> DataFrame:
-    """Signed (month, contract, priced, cents) changes as contracts' first versions are seen."""
-    cells = rows.select(
-        as_null("idcontrato").alias("idcontrato"),
-        "row_seq",
-        F.trunc(typed("dataPublicacao"), "month").alias("month"),
-        (typed("precoContratual") * 100).cast("long").alias("cents"),
-    ).filter(F.col("idcontrato").isNotNull())
-    return cells.groupBy("idcontrato").applyInPandasWithState(
-        _track_first, DELTA_SCHEMA, FIRST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
+def first_versions_seen(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Contracts whose first version came with this micro-batch: idcontrato, row_seq, replaces and `columns`.
 
-def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
-    per = deltas.filter(F.col("month").isNotNull()).groupBy("month").agg(
-        F.sum("d_contracts").alias("contracts"),
-        F.sum("d_priced").alias("_priced"),
-        F.sum("d_cents").alias("_cents"),
+    The first version is the row with the lowest row_seq. `replaces` marks
+    contracts that an earlier batch had put out with a higher one.
+    """
+    now = F.current_timestamp()  # the same in all of a micro-batch, also when that is run again
+    cells = rows.select(as_null("idcontrato").alias("idcontrato"), "row_seq", F.struct(now.alias("seen"), *(c.alias(name) for name, c in columns.items())).alias("row"))
+    state = cells.filter("idcontrato is not null").groupBy("idcontrato").agg(
+        F.min("row_seq").alias("row_seq"), F.min_by("row", "row_seq").alias("row"), F.min("row.seen").alias("since")
+    )
+    return state.filter(F.col("row.seen") == now).select("idcontrato", "row_seq", (F.col("since") != now).alias("replaces"), "row.*").drop("seen")
+
+
+def _totals(sink: BatchSink, batch_id: int) -> DataFrame:
+    """Monthly totals after a batch: those before it, and what its contracts add or replace."""
+    fresh = sink.read_latest("firsts", VALUE_SCHEMA, before=batch_id + 1).withColumn("n", F.lit(1))
+    changes = fresh
+    replaced = fresh.filter("replaces").select("idcontrato")
+    if not replaced.isEmpty():  # only then are earlier outputs read again
+        earlier = sink.read("firsts", VALUE_SCHEMA, upto=batch_id - 1).join(replaced, "idcontrato", "left_semi")
+        changes = fresh.unionByName(first_per_key(earlier, ["idcontrato"], ["row_seq"]).withColumn("n", F.lit(-1)))
+    changes = changes.filter("month is not null").select(
+        "month", F.col("n").cast("long").alias("contracts"), F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0).cast("long").alias("priced"),
+        (F.coalesce("price", F.lit(0)) * F.col("n")).cast(MONEY).alias("value"), F.lit(True).alias("updated"),
     )
-    return per.filter(F.col("contracts") > 0).select(
-        "month",
-        F.col("contracts").cast("bigint").alias("contracts"),
-        F.when(F.col("_priced") > 0, (F.col("_cents").cast("decimal(38,0)") / 100).cast(MONEY)).alias("total_value"),
+    before = sink.read_latest("totals", TOTAL_SCHEMA, before=batch_id).withColumn("updated", F.lit(False))
+    return before.unionByName(changes).groupBy("month").agg(
+        F.sum("contracts").alias("contracts"), F.sum("priced").alias("priced"), F.sum("value").cast(MONEY).alias("value"), F.max("updated").alias("updated")
     )
 
 
+def monthly_value(totals: DataFrame) -> DataFrame:
+    """Months that have contracts, with their number and value (NULL if none has a price)."""
+    value = F.when(F.col("priced") > 0, F.col("value"))
+    return totals.filter("contracts > 0").select("month", "contracts", value.alias("total_value"))
+
+
 def run_monthly_value(
     spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Keep monthly contract value up to date as files arrive; returns the final month rows.
 
-    After each batch the updated rows of the months it touched are written as
-    that batch's output.
+    After each batch the totals of all months are written; `updated` marks the
+    months that the batch changed.
     """
     sink = BatchSink(spark, out_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("month").agg(
-            F.sum("d_contracts").alias("d_contracts"),
-            F.sum("d_priced").alias("d_priced"),
-            F.sum("d_cents").alias("d_cents"),
-        )
-        sink.write(agg, "deltas", batch_id)
-        touched = agg.select("month")
-        current = monthly_from_deltas(sink.read("deltas", DELTA_SCHEMA, upto=batch_id))
-        sink.write(current.join(touched, "month", "left_semi"), "updates", batch_id)
+        sink.write(batch, "firsts", batch_id)
+        sink.write(_totals(sink, batch_id), "totals", batch_id)
 
+    columns = {"month": F.trunc(typed("dataPublicacao"), "month"), "price": typed("precoContratual")}
     query = (
-        first_version_deltas(read_arrivals(spark, source_dir, schema, files_per_trigger))
-        .writeStream.foreachBatch(each)
+        first_versions_seen(read_arrivals(spark, source_dir, schema, files_per_trigger), columns)
+        .writeStream.outputMode("update")
+        .foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return monthly_from_deltas(sink.read("deltas", DELTA_SCHEMA))
+    last = max(sink.committed("totals"), default=-1)
+    return monthly_value(sink.read_latest("totals", TOTAL_SCHEMA, before=last + 1))
 
 
 LATE_COUNTS = "month date, rows long, late_rows long"
@@ -165,21 +153,6 @@ INGEST_SCHEMA = (
     "idcontrato string, row_seq long, source_file string, ingested_at timestamp, buyer_code string, "
     "cpv_code string, dataPublicacao date, precoContratual decimal(18,2)"
 )
-INGEST_STATE = "row_seq long"
-
-
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a contract's row once it is the lowest row_seq seen for it."""
-    best = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["row_seq"].idxmin()]]
-        if best is None or int(row["row_seq"].iloc[0]) < int(best["row_seq"].iloc[0]):
-            best = row
-    seq = int(best["row_seq"].iloc[0])
-    if state.exists and seq >= state.get[0]:
-        return
-    state.update((seq,))
-    yield best
 
 
 def run_star_ingest(
@@ -193,22 +166,18 @@ def run_star_ingest(
     on arrival order.
     """
     sink = BatchSink(spark, out_dir)
-    rows = read_arrivals(spark, source_dir, schema, files_per_trigger)
-    cells = rows.select(
-        as_null("idcontrato").alias("idcontrato"),
-        "row_seq",
-        "source_file",
-        "ingested_at",
-        code_of(as_null("adjudicante")).alias("buyer_code"),
-        code_of(as_null("cpv")).alias("cpv_code"),
-        typed("dataPublicacao").alias("dataPublicacao"),
-        typed("precoContratual").alias("precoContratual"),
-    ).filter(F.col("idcontrato").isNotNull())
-    firsts = cells.groupBy("idcontrato").applyInPandasWithState(
-        _keep_first, INGEST_SCHEMA, INGEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    columns = {
+        "source_file": F.col("source_file"),
+        "ingested_at": F.col("ingested_at"),
+        "buyer_code": code_of(as_null("adjudicante")),
+        "cpv_code": code_of(as_null("cpv")),
+        "dataPublicacao": typed("dataPublicacao"),
+        "precoContratual": typed("precoContratual"),
+    }
+    firsts = first_versions_seen(read_arrivals(spark, source_dir, schema, files_per_trigger), columns).drop("replaces")
     query = (
-        firsts.writeStream.foreachBatch(lambda b, i: sink.write(b, "contracts", i))
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: sink.write(b, "contracts", i))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -218,6 +187,4 @@ def run_star_ingest(
 
 
 def ingested_contracts(sink: BatchSink) -> DataFrame:
-    from flatstar.operators import first_per_key
-
     return first_per_key(sink.read("contracts", INGEST_SCHEMA), ["idcontrato"], ["row_seq"])
