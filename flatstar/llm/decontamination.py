@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.llm.words import Remembered, coded, words_of, worker_memory
+from flatstar.llm.words import Remembered, coded, each, words_of, worker_memory
 from flatstar.sources.tables import read_table
 
 WINDOW = 8
@@ -89,7 +89,7 @@ def _windows(text: Column, bits=None) -> Column:
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             hashes, slots, forms, ends = [], [], [], [0]
-            for one in texts.to_pylist():
+            for one in each(texts):
                 for form, (windows, values) in enumerate(templates(one)):
                     at = np.flatnonzero(bits.value[windows % np.uint64(BITS)]) if bits else np.arange(len(windows))
                     hashes.append(windows[at].view(np.int64))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.llm.words import SPACES, Codes, coded, words_of
+from flatstar.llm.words import SPACES, Codes, coded, each, words_of
 from flatstar.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -81,10 +81,12 @@ def measure(text: str | None, codes: Codes, repeat_words: int = REPEAT_WORDS) ->
 def _measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     codes = Codes()
     for batch in texts:
-        rows = [measure(text, codes) for text in batch.to_pylist()]
+        rows = []
+        for text in each(batch):
+            rows.append(measure(text, codes))
+            if len(codes) > 100_000:
+                codes.clear()
         yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], _MEASURES)
-        if len(codes) > 500_000:
-            codes.clear()
 
 
 def with_quality(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.llm.words import Remembered, coded, words_of
+from flatstar.llm.words import Remembered, coded, each, words_of
 from flatstar.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
@@ -58,7 +58,7 @@ def token_count(spark: SparkSession, tokenizer_file: str, text: Column) -> Colum
 
         counts = Remembered(look_up)
         for batch in batches:
-            yield pa.array([int(coded(words_of(t), counts, np.int32).sum(dtype=np.int64)) for t in batch.to_pylist()], pa.int64())
+            yield pa.array([int(coded(words_of(t), counts, np.int32).sum(dtype=np.int64)) for t in each(batch)], pa.int64())
 
     return F.arrow_udf(count, "bigint")(text)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatstar.llm.packing import pack, unpack
-from flatstar.llm.words import Remembered, worker_memory
+from flatstar.llm.words import Remembered, each, worker_memory
 from flatstar.session import scratch_dir
 from flatstar.sources.tables import read_table
 
@@ -50,8 +50,8 @@ class WordwiseEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first = Remembered(lambda word: self._word("", word), 200_000)
-        self.later = Remembered(lambda word: self._word(" ", word), 800_000)
+        self.first = Remembered(lambda word: self._word("", word), 50_000)
+        self.later = Remembered(lambda word: self._word(" ", word))
         self.newline = self._ids("\n")
         self.space, *_ = self._spelled(" a")
         #: How the tokenizer spells each UTF-8 byte of the Latin letters.
@@ -121,7 +121,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> N
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for name, text in zip(each(batch.column("doc_id")), each(batch.column("text"))):
                 names.append(name)
                 texts.append(encoder.encode(text) + end)
                 waiting += len(texts[-1]) // 4

@@ -21,10 +21,16 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+def each(column: pa.Array, step: int = 500) -> Iterator:
+    """The values of an Arrow column, with only `step` of them in Python at a time."""
+    for start in range(0, len(column), step):
+        yield from column.slice(start, step).to_pylist()
+
+
 class Remembered(dict):
     """Values of `compute` by key, kept while a worker goes on; emptied at `limit` keys to bound memory."""
 
-    def __init__(self, compute: Callable, limit: int = 1_000_000):
+    def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
