@@ -54,15 +54,20 @@ def foreign_key_orphans(
     )
 
 
+def digest(*values: Column) -> Column:
+    """16 bytes that stand for `values`, NULLs included, where only equality matters."""
+    return F.unhex(F.md5(F.to_json(F.struct(*(v.alias(str(i)) for i, v in enumerate(values))))))
+
+
 def check_dependency(df: DataFrame, name: str, lhs: str | Column, rhs: Sequence[str | Column]) -> DataFrame:
     """Left-hand values mapping to two or more right-hand values; NULL counts as a value.
 
-    The right-hand side is wrapped in a struct so that NULL parts are compared
-    as values rather than skipped by the distinct count.
+    The right-hand side is shuffled as a digest, however wide it is; a digest is
+    never NULL, so NULL parts are compared as values.
     """
     lhs_col = F.col(lhs) if isinstance(lhs, str) else lhs
     rhs_cols = [F.col(c) if isinstance(c, str) else c for c in rhs]
-    pairs = df.select(lhs_col.alias("lhs_value"), F.struct(*rhs_cols).alias("_rhs"))
+    pairs = df.select(lhs_col.alias("lhs_value"), digest(*rhs_cols).alias("_rhs"))
     return (
         pairs.groupBy("lhs_value")
         .agg(F.count_distinct("_rhs").alias("rhs_values"))

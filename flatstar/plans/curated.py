@@ -11,7 +11,7 @@ from flatstar.plans.stage import SEQ
 from flatstar.schema import SOURCE_FIELDS
 from flatstar.session import materialize, scratch_dir
 from flatstar.sources import read_table
-from flatstar.sources.delimited import publish_tables
+from flatstar.sources.delimited import written
 
 MONEY = "decimal(28,2)"
 LEVELS = ["country", "district", "municipality"]
@@ -101,18 +101,14 @@ def value_cube(contracts: DataFrame, codes: DataFrame) -> DataFrame:
     return cube.select("dims", *DIMENSIONS, "contracts", "total_value")
 
 
-def _published(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    return spark.read.parquet(publish_tables(spark, {name: table}, out_dir or scratch_dir(spark, name), "parquet")[name])
-
-
 def curated_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the analysis-ready contract table as Parquet and return it."""
     table = curated(read_table(spark, data_dir, "contract_rows"), read_table(spark, data_dir, "place_codes"))
-    return _published(spark, table, "curated_contracts", out_dir)
+    return written(spark, {"curated_contracts": table}, out_dir or scratch_dir(spark, "curated"))["curated_contracts"]
 
 
 def contract_value_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dashboard's totals as Parquet and return them."""
     codes = read_table(spark, data_dir, "place_codes")
     table = value_cube(curated(read_table(spark, data_dir, "contract_rows"), codes), codes)
-    return _published(spark, table, "contract_value_cube", out_dir)
+    return written(spark, {"contract_value_cube": table}, out_dir or scratch_dir(spark, "value-cube"))["contract_value_cube"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatstar.plans.export_jobs import build_compat_star, export_with_report
-from flatstar.plans.quality import typing_failures
+from flatstar.plans.quality import failures_per_field, typing_failures
 from flatstar.plans.stage import SEQ, typed_rows
 from flatstar.plans.text_jobs import export_line_report
 from flatstar.schema import SOURCE_FIELDS
@@ -45,6 +45,6 @@ def load_text_exports(spark: SparkSession, in_dir: str, out_dir: str, encoding:
         "records_per_file": export_line_report(records),
         "rejected_records": rejected(records),
         "typing_failures": failures,
-        "failures_per_field": failures.groupBy("field").agg(F.count(F.lit(1)).alias("failures")),
+        "failures_per_field": failures_per_field(failures),
     }
     return export_with_report(spark, records, tables, out_dir, "parquet")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from flatstar.functions import as_null, repair_mojibake
 from flatstar.plans import star
+from flatstar.plans.quality import failures_per_field, typing_failures
 from flatstar.plans.stage import SEQ, first_normal_form, typed_rows
-
+from flatstar.session import scratch_dir
 from flatstar.sources import read_table
+from flatstar.sources.delimited import written
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +28,11 @@ def stage_first_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_normal_form(_rows(spark, data_dir))
 
 
-def typed_contract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_rows(_rows(spark, data_dir))
+def typed_contract_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed rows, and beside them how many values of each field have no typed form; returns the rows."""
+    rows = _rows(spark, data_dir)
+    tables = {"typed_rows": typed_rows(rows), "failures_per_field": failures_per_field(typing_failures(rows))}
+    return written(spark, tables, out_dir or scratch_dir(spark, "typed-rows"))["typed_rows"]
 
 
 def preview_first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -9,15 +9,24 @@ from flatstar.functions import as_null
 from flatstar.operators.checks import compare_sources
 from flatstar.operators import first_per_key
 from flatstar.schema import SOURCE_FIELDS
+from flatstar.session import materialize, scratch_dir
 from flatstar.sources import read_table
+from flatstar.sources.delimited import written
 from flatstar.sources.text_export import accepted, read_records, rejected
 
 
-def parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed records of the text export, the 15 fields as text, missing values NULL."""
     return accepted(read_records(read_table(spark, data_dir, "export_lines")))
 
 
+def parse_export_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the well-formed records, the rejected ones and the counts of both per file; returns the first."""
+    records = materialize(read_records(read_table(spark, data_dir, "export_lines")))
+    tables = {"records": accepted(records), "rejected_records": rejected(records), "records_per_file": export_line_report(records)}
+    return written(spark, tables, out_dir or scratch_dir(spark, "text-records"))["records"]
+
+
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the reader rejects, with field count, reason and the record's text."""
     return rejected(read_records(read_table(spark, data_dir, "export_lines")))
@@ -37,7 +46,7 @@ OTHER_FIELDS = [c for c in SOURCE_FIELDS if c != "idcontrato"]
 
 def reconcile_text_and_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts missing from the text or the cell export of the same file, or differing."""
-    text = parse_export_lines(spark, data_dir).withColumn(
+    text = text_records(spark, data_dir).withColumn(
         "file_stem", F.regexp_replace("file_name", r"\.txt$", "")
     )
     cells = read_table(spark, data_dir, "contract_rows").select(

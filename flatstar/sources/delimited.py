@@ -84,6 +84,11 @@ def publish_tables(
     return paths
 
 
+def written(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Publish `tables` as Parquet under `out_dir` and read them back."""
+    return {name: spark.read.parquet(path) for name, path in publish_tables(spark, tables, out_dir, "parquet").items()}
+
+
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:
     """The newest published run id under `out_dir`, or None."""
     fs, hpath, jvm = _fs(spark, f"{out_dir.rstrip('/')}/{MARKERS}")
