@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.functions import as_null, repair_mojibake
+from flatstar.operators.misspellings import similar_texts
 from flatstar.plans import star
 from flatstar.plans.quality import failures_per_field, typing_failures
 from flatstar.plans.stage import SEQ, first_normal_form, typed_rows
-from flatstar.session import scratch_dir
+from flatstar.session import materialize, scratch_dir
 from flatstar.sources import read_table
 from flatstar.sources.delimited import written
 
@@ -206,6 +207,26 @@ def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggested_codes(places: DataFrame, codes: DataFrame, most: int = 2) -> DataFrame:
+    """The nearest official code of each place (Pais, Distrito, Concelho) within `most` edits, else NULL.
+
+    Garbled names are repaired and case doesn't matter. Of codes that are
+    equally near, the lowest is taken.
+    """
+    whole = lambda levels: F.lower(F.array_join(F.array(*levels), ", "))  # leaves NULL levels out
+    places = places.withColumn("text", whole([repair_mojibake(c) for c in star.PLACE]))
+    official = codes.select("place_code", whole([F.col(c) for c in ("country", "district", "municipality")]).alias("other"))
+    near = similar_texts(places, official.select(F.col("other").alias("text")), most).join(official, "other")
+    nearest = near.groupBy("text").agg(F.min(F.struct("distance", "place_code")).alias("best")).select("text", "best.*")
+    return places.join(nearest, "text", "left").select("idLocalizacao", *star.PLACE, "place_code", "distance")
+
+
+def suggest_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code for each place that matches none, if its name is nearly right."""
+    places = materialize(unmatched_places(spark, data_dir))
+    return suggested_codes(places, read_table(spark, data_dir, "place_codes"))
+
+
 def repair_text_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place and legal-basis texts garbled by a Latin-1 misreading, with their repair.
 
