@@ -51,7 +51,7 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first = Remembered(lambda word: self._word("", word), 50_000)
-        self.later = Remembered(lambda word: self._word(" ", word))
+        self.later = Remembered(lambda word: self._word(" ", word), 500_000)
         self.newline = self._ids("\n")
         self.space, *_ = self._spelled(" a")
         #: How the tokenizer spells each UTF-8 byte of the Latin letters.
