@@ -10,6 +10,9 @@ Names also begin sentences, where other words are capitalised too. So each text
 has a second form, in which a capitalised word there is a name as well; items
 are found in either form.
 
+An item of 3 to 7 words is one window of its own length, in which no word is a
+slot: documents are searched for exactly these words.
+
 Windows of documents that can't be an item's are left out where they are read,
 by a bit table of fixed size; a false hit there is harmless.
 """
@@ -29,6 +32,7 @@ from flatstar.llm.words import Remembered, coded, each, words_of, worker_memory
 from flatstar.sources.tables import read_table
 
 WINDOW = 8
+SHORTEST = 3
 FOUND_PERCENT = 50
 BITS = 1 << 22
 UNITS = frozenset(
@@ -61,42 +65,53 @@ def _descriptions() -> Remembered:
     return Remembered(_described)
 
 
-def templates(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """In both forms: hash of each window of `WINDOW` template words, and of each word its value if it fills a slot, else 0."""
+def templates(text: str | None, lengths: list[int] | None = None) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By form: hash of each window of template words, and of each word its value if it fills a slot, else 0.
+
+    Forms 0 and 1 are those described above. A form from `SHORTEST` on has the
+    windows of that many plain words, for each of `lengths`. Without `lengths`,
+    a short text has one window, all of its words.
+    """
     words = coded(words_of(text), worker_memory(_descriptions), np.uint64)
+    lengths = [len(words)] if lengths is None else lengths
+    plain, none = words & ~np.uint64(7), np.zeros(len(words) + WINDOW, np.uint64)
+    forms = {n: (_hashes(plain, n), none) for n in lengths if SHORTEST <= n < WINDOW and n <= len(words)}
     if len(words) < WINDOW:
-        return [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))] * 2
+        return forms
     kind, ends = words & np.uint64(3), (words & np.uint64(_ENDS)) > 0
     number, after = kind == _NUMBER_KIND, np.zeros(len(words), bool)
     after[1:] = number[:-1]
     inside = np.zeros(len(words), bool)
     inside[1:] = ~ends[:-1]
     value, capital = number | (kind == _UNIT_KIND) & after, kind == _CAPITAL_KIND
-    return [_form(words & ~np.uint64(7), kind, value | names) for names in (capital & inside, capital)]
+    for form, names in enumerate((capital & inside, capital)):
+        slot = value | names
+        forms[form] = _hashes(np.where(slot, kind, plain), WINDOW), np.where(slot, plain, 0)
+    return forms
 
 
-def _form(bare: np.ndarray, kind: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    template = np.where(slot, kind, bare)
-    windows = np.zeros(len(bare) - WINDOW + 1, np.uint64)
-    for i in range(WINDOW):
-        windows = (windows ^ (windows >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + template[i : len(bare) - WINDOW + 1 + i]
-    return windows ^ (windows >> np.uint64(29)), np.where(slot, bare, 0)
+def _hashes(words: np.ndarray, length: int) -> np.ndarray:
+    windows = np.zeros(len(words) - length + 1, np.uint64)
+    for i in range(length):
+        windows = (windows ^ (windows >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[i : len(words) - length + 1 + i]
+    return windows ^ (windows >> np.uint64(29))
 
 
-def _windows(text: Column, bits=None) -> Column:
+def _windows(text: Column, bits=None, lengths: list[int] | None = None) -> Column:
     """Windows of each text with their slot values; of those that `bits` (a broadcast table) has, if given."""
 
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            hashes, slots, forms, ends = [], [], [], [0]
+            hashes, slots, forms, ends = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int32)], [0]
             for one in each(texts):
-                for form, (windows, values) in enumerate(templates(one)):
+                before = len(hashes)
+                for form, (windows, values) in templates(one, lengths).items():
                     at = np.flatnonzero(bits.value[windows % np.uint64(BITS)]) if bits else np.arange(len(windows))
                     hashes.append(windows[at].view(np.int64))
                     forms.append(np.full(len(at), form, np.int32))
                     if len(at):
                         slots.append(values[at[:, None] + np.arange(WINDOW)].view(np.int64).reshape(-1))
-                ends.append(sum(map(len, hashes[-2:])) + ends[-1])
+                ends.append(sum(map(len, hashes[before:])) + ends[-1])
             values = pa.array(np.concatenate(slots) if slots else np.zeros(0, np.int64))
             slot_lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, WINDOW), pa.int32()), values)
             rows = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes)), slot_lists, pa.array(np.concatenate(forms))], ["window", "slots", "form"])
@@ -110,8 +125,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item is found if a document has at least half of its distinct windows in
     one form; the counts are those of the first form that does.
-    Items and texts of under 8 words, null texts and rows with a null id are
-    found nowhere. Repeated rows count once; further columns are ignored.
+    Items of one or two words, null texts and rows with a null id are found
+    nowhere. Repeated rows count once; further columns are ignored.
     """
     spark = documents.sparkSession
     items = benchmark.filter("item_id is not null").select("item_id", _windows(F.col("text")).alias("w")).select("item_id", "w.*").distinct()
@@ -122,7 +137,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     table = np.zeros(BITS, bool)
     table[marks.column("mark").to_numpy()] = True
     bits = spark.sparkContext.broadcast(table)
-    own = documents.filter("doc_id is not null").select("doc_id", _windows(F.col("text"), bits).alias("w")).select("doc_id", "w.*")
+    lengths = [r.form for r in items.filter(F.col("form") >= SHORTEST).select("form").distinct().collect()]  # 3 to 7
+    own = documents.filter("doc_id is not null").select("doc_id", _windows(F.col("text"), bits, lengths).alias("w")).select("doc_id", "w.*")
     own = own.select("doc_id", "form", "window", pattern(F.col("slots")).alias("pattern"))
     sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("item_windows"))
     shared = own.join(items, ["form", "window", "pattern"]).groupBy("doc_id", "item_id", "form").agg(F.count_distinct("window").alias("n_windows"))

@@ -32,3 +32,29 @@ def test_finds_items_with_other_names_at_the_start_of_sentences(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     documents = spark.createDataFrame([(1, other), (2, item), (3, other.replace("Zoe", "Ravi"))], "doc_id long, text string")
     assert {(r.doc_id, r.n_windows, r.item_windows) for r in contaminated(documents, benchmark).collect()} == {(1, 8, 8), (2, 8, 8), (3, 7, 8)}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = {1: "What is the capital of France?", 2: "Name three primes.", 3: "Yes", 4: "Add 2 and 3"}
+    texts = {
+        10: "So, what is the capital of France? Paris.", 11: "What is the capital of Spain?", 12: "name three PRIMES", 13: "Yes", 14: "Add 2 and 4",
+        15: "Please add 2 and 3.", 16: "Name three", 17: " ".join(f"word{i}" for i in range(500)) + " Name three primes.",
+    }
+    rows = lambda table, name: spark.createDataFrame(list(table.items()), f"{name} long, text string")
+    found = contaminated(rows(texts, "doc_id"), rows(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10, 1), (12, 2), (15, 4), (17, 2)}
+
+
+def test_shares_of_windows_equal_comparing_all(spark):
+    """Plain lower-case words, so that windows are all there is to compare."""
+    rnd = random.Random(3)
+    words = lambda n: [f"w{rnd.randrange(40)}x" for _ in range(n)]
+    items = {i: words(rnd.randrange(8, 20)) for i in range(40)}
+    texts = {}
+    for i in range(200):
+        item = items[rnd.randrange(40)]
+        texts[i] = words(rnd.randrange(30)) + item[rnd.randrange(len(item)) :] + words(5) + item[: rnd.randrange(len(item))]
+    windows = lambda t: {tuple(t[i : i + 8]) for i in range(len(t) - 7)}
+    want = {(d, i, len(windows(t) & windows(item)), len(windows(item))) for d, t in texts.items() for i, item in items.items() if 2 * len(windows(t) & windows(item)) >= len(windows(item))}
+    rows = lambda table, name: spark.createDataFrame([(i, " ".join(t)) for i, t in table.items()], f"{name} long, text string")
+    assert {tuple(r) for r in contaminated(rows(texts, "doc_id"), rows(items, "item_id")).select("doc_id", "item_id", "n_windows", "item_windows").collect()} == want
