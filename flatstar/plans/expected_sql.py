@@ -512,3 +512,15 @@ SUSPICIOUS_PRICES_SQL = _with(
     "FROM priced p JOIN medians q ON p.division IS NOT DISTINCT FROM q.division "
     "WHERE precoContratual < 0 OR (m > 0 AND CAST(precoContratual AS DECIMAL(28,2)) >= 1000 * CAST(m AS DECIMAL(28,2)))"
 )
+
+MONTHLY_COMMITMENTS_SQL = _with(
+    _TYPED,
+    _FIRST,
+    f"runs AS (SELECT idcontrato, {_code('adjudicante')} AS buyer_code, dataCelebracaoContrato AS s, CAST(prazoExecucao AS INTEGER) AS d, "
+    "CAST(precoContratual AS DOUBLE) AS p FROM first WHERE prazoExecucao BETWEEN 1 AND 36500 AND dataCelebracaoContrato IS NOT NULL "
+    "AND precoContratual IS NOT NULL AND DATE '9999-12-31' - dataCelebracaoContrato >= prazoExecucao - 1)",
+    "days AS (SELECT idcontrato, buyer_code, p, d, CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(s + d - 1 AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM runs)",
+    "months AS (SELECT idcontrato, buyer_code, CAST(date_trunc('month', day) AS DATE) AS month, any_value(p) * count(*) / any_value(d) AS part FROM days GROUP BY 1, 2, 3)",
+) + (
+    "SELECT buyer_code, month, count(*) AS contracts, sum(part) AS committed_value FROM months GROUP BY 1, 2"
+)

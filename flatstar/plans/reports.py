@@ -422,6 +422,24 @@ def cpv_division_share(spark: SparkSession, data_dir: str, k: int = 4) -> DataFr
     return out.select("division", "total_value", F.try_divide(F.lit(100.0) * F.col("total_value").cast("double"), grand).alias("share_pct"))
 
 
+def monthly_commitments(spark: SparkSession, data_dir: str, longest: int = 36_500) -> DataFrame:
+    """What each buyer has committed by month, every contract's price spread evenly over the days it runs.
+
+    Contracts without a signing date, price or duration are left out, and so are
+    those that run for no day or over `longest` days, or past the year 9999.
+    """
+    first = first_versions(contract_rows(spark, data_dir), ["adjudicante", "dataCelebracaoContrato", "precoContratual", "prazoExecucao"])
+    days, start = F.col("prazoExecucao"), F.col("dataCelebracaoContrato")
+    fits = days.between(1, longest) & (F.datediff(F.lit("9999-12-31").cast("date"), start) >= days - 1) & F.col("precoContratual").isNotNull()
+    runs = first.filter(fits).select(
+        code_of("adjudicante").alias("buyer_code"), start.alias("start"), F.date_add(start, (days - 1).cast("int")).alias("end"), F.col("precoContratual").cast("double").alias("price"), days.alias("days")
+    )
+    month = F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))
+    by_month = runs.select("*", F.explode(month).alias("month"))
+    inside = F.datediff(F.least("end", F.last_day("month")), F.greatest("start", "month")) + 1
+    return by_month.groupBy("buyer_code", "month").agg(F.count(F.lit(1)).alias("contracts"), F.sum(F.col("price") * inside / F.col("days")).alias("committed_value"))
+
+
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
