@@ -6,7 +6,7 @@ unique), `source_file`, `ingested_at` and the 15 source fields as raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.functions import (
@@ -54,13 +54,14 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     return rows.select(SEQ, "source_file", *[typed(c).alias(c) for c in SOURCE_FIELDS])
 
 
-def first_normal_form(rows: DataFrame, first_place_only: bool = False) -> DataFrame:
+def first_normal_form(rows: DataFrame, first_place_only: bool = False, extra: dict[str, Column] | None = None) -> DataFrame:
     """One staged row per cell row: base fields, buyer and category codes, three place levels.
 
     Missing cells become ''. Codes are the text before the first ' - '; the
     place splits at every ', ' into its first three pieces, absent pieces NULL.
     With `first_place_only` the place is the cell's first ' | ' item, as the
     clean star keys its fact; otherwise later places stay inside the third piece.
+    `extra` names further columns worked out from the filled cells.
     """
     f = filled(rows)
     place = first_item("localExecucao") if first_place_only else F.col("localExecucao")
@@ -72,6 +73,7 @@ def first_normal_form(rows: DataFrame, first_place_only: bool = False) -> DataFr
         level(place, 0).alias("Pais"),
         level(place, 1).alias("Distrito"),
         level(place, 2).alias("Concelho"),
+        *[value.alias(name) for name, value in (extra or {}).items()],
     )
 
 
