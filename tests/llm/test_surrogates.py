@@ -46,6 +46,27 @@ def test_a_person_keeps_one_surrogate_throughout_a_text(spark):
     assert got == f"Mr {given} {surname} came. Mr {surname} sat. {given} {surname} and {surname}'s dog left; Smithson stayed."
 
 
+def test_one_surrogate_in_any_spelling(spark):
+    # Made up for the test, but for the card brand's well-known test number.
+    text = "4111 1111 1111 1111 = 4111111111111111, +44 20 7946 0958 = +44-20-7946-0958 = +442079460958, (784) 555-8121 = +1 784 555 8121, jo@x.org = Jo@X.org"
+    got = s.pseudonymized(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first()
+    assert len({e.value for e in got.entities}) == len({e.surrogate for e in got.entities}) == 9
+    card, phone, local, email = ([re.sub(r"[ ()-]", "", x).lower() for x in part.split(" = ")] for part in got.text.split(", "))
+    assert len(set(card)) == len(set(phone)) == len(set(email)) == 1 and local[1] == "+1" + local[0]
+    assert phone[0].startswith("+44") and not {card[0], phone[0], email[0]} & set(re.sub(r"[ -]", "", text).replace(",", "=").split("="))
+    assert re.search(r"= [A-Z][a-z]@[A-Z]\.org$", got.text)
+
+
+def test_names_without_titles_get_names(spark):
+    # Made up for the test.
+    text = "Yesterday João Conceição met John Smith and Мария Иванова; Maria sang. John Zyxel left Paul."
+    got = s.pseudonymized(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first().text
+    names = re.fullmatch(r"Yesterday (\w+) (\w+) met (\w+) (\w+) and (\w+) (\w+); Maria sang\. (\w+) (\w+) left Paul\.", got).groups()
+    given, family = s.GIVEN_NAMES, s.FAMILY_NAMES
+    assert all(name in names_of for name, names_of in zip(names, (given[1], family[0], given[1], family[0], given[2], family[1], given[1])))
+    assert names[6] == names[2] != "John" and re.fullmatch(r"[B-Z][a-z]+", names[7]) and names[7] != "Zyxel"
+
+
 def test_no_two_values_share_a_surrogate(spark):
     numbers = spark.range(4_000).selectExpr("id", "concat('+1 ', 2000000 + id * 7, ' a', id, '@x.org 10.1.', id div 250, '.', id % 250) AS text")
     entities = s.pseudonymized(numbers, "k").selectExpr("inline(entities)")
