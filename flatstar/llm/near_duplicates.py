@@ -7,19 +7,21 @@ each distinct set:
 
 1. Root nodes: in each of several independent trees, documents that agree on a
    chosen minimum share a node.
-2. A node with over `LEAF` documents branches again, by further minima that the
-   node itself chooses. Nodes that keep over half of the documents above them
-   branch once, others twice, so copies of a popular text don't multiply. A
-   document can leave such a node alone; if it reaches fewer than `TREES` small
-   nodes, it is compared with all documents of the smallest nodes it left.
+2. A node with over `LEAF` documents branches twice, by further minima that the
+   node itself chooses, until its nodes are small. A node that keeps nearly all of
+   the documents above it would multiply them, so it branches no further: it stays
+   large and is compared in full, by steps 3 to 5.
 3. In each small node all sketches are compared. Groups of likely partners go
-   on; the same group found in several nodes or trees goes on once.
+   on; the same group found in several nodes or trees goes on once. Large nodes
+   are dealt into blocks that share some of their documents, which links most copies
+   of a popular text.
 4. In each group, full sets decide. Documents that the group has joined already
    are not compared again, so a group gives fewer links than it has documents.
+5. In each large node, most documents are linked by now. All others are compared
+   with every document of the node, block by block, so memory stays bounded.
 
-A pair just at the limit is missed by one tree with a chance of about 2%, by
-all four with less than one in a million; the chance is larger only for pairs
-whose every shared minimum is also shared by over `LEAF` other documents.
+A pair just at the limit is missed by one root node with a chance of about 18%,
+by all eight with about one in a million, however many documents share its minima.
 """
 
 from __future__ import annotations
@@ -45,7 +47,10 @@ SKETCH = 128
 TREES = 4
 BRANCHES = 2
 LEAF = 4000
+#: Nodes on this level are compared in full, whatever their size.
 MOST_LEVELS = 40
+#: A branch that keeps more of its documents than this costs more than comparing all of them.
+DENSE_PERCENT = 70
 #: Rows at most of the table that tells which texts are compared in full.
 MARKS = 1 << 18
 #: Sketches agree this often or the pair isn't looked at: the limit less about 4.7 standard errors.
@@ -99,34 +104,37 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _likely_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each node: groups of documents that are linked by likely pairs."""
+    """Of each node: groups of documents that are joined by likely pairs of different parts."""
     for table in key_groups(batches, "node"):
         ids = table.column("doc_id").to_numpy()
         if len(ids) < 2:
             continue
         ids, first = np.unique(ids, return_index=True)
+        parts = table.column("part").to_numpy()[first]
         least = table.column("least").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)[first]
-        group = np.arange(len(ids))
+        group, all_differ = np.arange(len(ids)), len(np.unique(parts)) == len(ids)
         for i in range(1, len(ids)):
-            near = np.flatnonzero(np.count_nonzero(least[:i] == least[i], axis=1) >= LIKELY)
+            others = np.arange(i) if all_differ else np.flatnonzero(parts[:i] != parts[i])
+            near = others[np.count_nonzero((least[:i] if all_differ else least[others]) == least[i], axis=1) >= LIKELY]
             if len(near):
                 joined = np.unique(group[near])
                 group[: i + 1][np.isin(group[: i + 1], joined)] = joined[0]
                 group[i] = joined[0]
-        members = [ids[group == g] for g in np.unique(group) if (group == g).sum() > 1] if len(np.unique(group)) < len(ids) else []
+        members = [group == g for g, n in zip(*np.unique(group, return_counts=True)) if n > 1]
         if members:
-            names = [int.from_bytes(hashlib.blake2b(m.tobytes(), digest_size=8).digest(), "little", signed=True) for m in members]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.list_(pa.int64()))], ["cluster", "members"])
+            names = [int.from_bytes(hashlib.blake2b(ids[m].tobytes(), digest_size=8).digest(), "little", signed=True) for m in members]
+            lists = [pa.array([x[m] for m in members], pa.list_(pa.int64())) for x in (ids, parts)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *lists], ["cluster", "members", "parts"])
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each group: links between similar documents, enough to join all that are joined by any."""
+    """Of each group: links between similar documents, enough to join all parts that are joined by any."""
     for table in key_groups(batches, "cluster"):
         ids, sets = table.column("doc_id").to_pylist(), [shingle_set(t) for t in table.column("text").to_pylist()]
-        least, group, links = np.array([minima(s) for s in sets]), np.arange(len(ids)), []
+        least, group, links = np.array([minima(s) for s in sets]), table.column("part").to_numpy().copy(), []
         for i in range(1, len(ids)):
             agree = np.count_nonzero(least[:i] == least[i], axis=1)
-            for j in sorted(np.flatnonzero(agree >= LIKELY), key=lambda j: -agree[j]):
+            for j in sorted(np.flatnonzero((agree >= LIKELY) & (group[:i] != group[i])), key=lambda j: -agree[j]):
                 if group[i] != group[j] and similar(sets[i], sets[j]):
                     links.append((ids[i], ids[j]))
                     group[group == group[i]] = group[j]
@@ -144,64 +152,84 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _small_nodes(sketches: DataFrame) -> list[DataFrame]:
-    """(node, doc_id) of nodes with 2 to about `LEAF` documents, by level, and of those that compare stragglers."""
-    nodes = sketches.select("doc_id", F.posexplode("roots")).select(
-        F.xxhash64("pos", "col").alias("node"), "doc_id", F.lit(None).cast("long").alias("parent"), F.lit(None).cast("long").alias("above"), F.lit(False).alias("once")
+    """(node, doc_id, large) of nodes with 2 to about `LEAF` documents.
+
+    `large` names the large node that a block is part of. Blocks of one large node
+    share its first document and a sample; their other pairs are left to `_other_pairs`.
+    """
+    nodes = sketches.select("doc_id", F.posexplode("roots").alias("at", "least")).select(
+        F.xxhash64("at", "least").alias("node"), "doc_id", F.lit(None).cast("long").alias("above"), F.array("at").alias("path")
     )
-    small, alone, left = [], [], []
+    small, dense = [], []
     for level in range(MOST_LEVELS):
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), *(F.first(x).alias(x) for x in ("parent", "above", "once"))).filter("size > 1 or once")
-        sized = materialize(nodes.select("node", "doc_id").join(sizes, "node"))
-        small.append(sized.filter(F.col("size").between(2, LEAF)).select("node", "doc_id"))
-        if level > 1:
-            alone.append(sized.filter("size = 1").select("doc_id", "parent", "above"))
+        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.first("above").alias("above"), F.first("path").alias("path"))
+        sized = materialize(nodes.select("node", "doc_id").join(sizes.filter("size > 1"), "node"))
+        small.append(sized.filter(F.col("size") <= LEAF).select("node", "doc_id", F.lit(None).cast("long").alias("large")))
         large = sized.filter(F.col("size") > LEAF)
         if large.isEmpty():
-            return small + _stragglers(small, alone, left)
-        once = F.coalesce(2 * F.col("size") > F.col("above"), F.lit(False))
-        left.append(large.filter(once).select("node", "doc_id", "size"))
-        asked = large.select("node", "doc_id", "size", once.alias("once"), F.explode(F.sequence(F.lit(1), F.when(once, 1).otherwise(BRANCHES))).alias("branch"))
-        at = F.pmod(F.xxhash64("node", "branch", F.lit(level)), F.lit(SKETCH)).cast("int")
-        nodes = asked.join(sketches.select("doc_id", "least"), "doc_id").select(
-            F.xxhash64("node", at, F.get("least", at)).alias("node"), "doc_id", F.col("node").alias("parent"), F.col("size").alias("above"), "once"
+            break
+        full = F.coalesce(100 * F.col("size") > DENSE_PERCENT * F.col("above"), F.lit(False)) | F.lit(level == MOST_LEVELS - 1)
+        dense.append(large.filter(full).select("node", "doc_id", "size"))
+        # A minimum that the path has used already would keep all documents.
+        unused = F.array_except(F.sequence(F.lit(0), F.lit(SKETCH - 1)), "path")
+        branches = large.filter(~full).select("node", "size", "path").distinct().withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
+        branches = branches.select("node", "size", "path", F.get(unused, F.pmod(F.xxhash64("node", "branch"), F.size(unused)).cast("int")).alias("at"))
+        asked = large.select("node", "doc_id").join(branches, "node").join(sketches.select("doc_id", "least"), "doc_id")
+        nodes = asked.select(
+            F.xxhash64("node", "at", F.get("least", "at")).alias("node"), "doc_id", F.col("size").alias("above"), F.array_append("path", F.col("at")).alias("path")
         )
-    # What still shares this many minima is alike throughout: blocks that share the node's first document and a sample join it.
-    first = large.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sample = large.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.ceil(20 * F.col("size") / LEAF)) == 0).select("node", "doc_id")
-    blocks = large.select("node", F.pmod(F.xxhash64("doc_id"), F.ceil(2 * F.col("size") / LEAF)).alias("block"), "doc_id")
+    if not dense:
+        return small
+    every = reduce(DataFrame.unionByName, dense)
+    first = every.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    sample = every.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.ceil(20 * F.col("size") / LEAF)) == 0).select("node", "doc_id")
+    blocks = every.select("node", F.pmod(F.xxhash64("doc_id"), F.ceil(2 * F.col("size") / LEAF)).alias("block"), "doc_id")
     blocks = blocks.unionByName(blocks.select("node", "block").distinct().join(first.unionByName(sample), "node"))
-    return [*small, blocks.select(F.xxhash64("node", "block").alias("node"), "doc_id").distinct(), *_stragglers(small, alone, left)]
+    return [*small, blocks.select(F.xxhash64("node", "block").alias("node"), "doc_id", F.col("node").alias("large")).distinct()]
 
 
-def _stragglers(small: list[DataFrame], alone: list[DataFrame], left: list[DataFrame]) -> list[DataFrame]:
-    """(node, doc_id) that compare documents which reached few small nodes with all of the smallest nodes they left alone.
+def _other_pairs(large: DataFrame) -> DataFrame:
+    """(node, doc_id) that compare all documents of large nodes, except those of a node's largest part with each other.
 
-    `alone` has (doc_id, parent, above) of documents that left a node which
-    branches once, `left` the documents of such nodes. Both sides are dealt into
-    blocks, and each block of one side meets each of the other.
+    `large` has (large, doc_id, part). Both sides are dealt into blocks, and each
+    block of one side meets each of the other.
     """
-    if not alone:
-        return []
-    every = lambda frames: reduce(DataFrame.unionByName, frames)
-    ways = every(alone).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("above", "parent"))).alias("ways"))
-    reached = every(small).groupBy("doc_id").agg(F.count(F.lit(1)).alias("reached"))
-    missing = F.greatest(F.lit(TREES) - F.coalesce("reached", F.lit(0)), F.lit(0)).cast("int")
-    lost = materialize(ways.join(reached, "doc_id", "left").select("doc_id", F.inline(F.slice("ways", F.lit(1), missing))).withColumnRenamed("parent", "node"))
-    if lost.isEmpty():
-        return []
     half = LEAF / 2
-    counts = lost.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / half).alias("rows"), F.ceil(F.first("above") / half).alias("columns"))
+    parts = large.groupBy("large", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("large").agg(F.max_by("part", F.struct("n", "part")).alias("most"), F.sum("n").alias("all"), F.max("n").alias("n"))
+    counts = largest.filter(F.col("all") > F.col("n")).select(
+        "large", "most", F.ceil((F.col("all") - F.col("n")) / half).alias("rows"), F.ceil(F.col("all") / half).alias("columns")
+    )
     dealt = lambda into: F.pmod(F.xxhash64("doc_id"), F.col(into))
     others = lambda into: F.explode(F.sequence(F.lit(0).cast("long"), F.col(into) - 1))
-    one = lost.join(counts, "node").select("node", "doc_id", dealt("rows").alias("row"), others("columns").alias("column"))
-    other = every(left).select("node", "doc_id").join(counts, "node").select("node", "doc_id", others("rows").alias("row"), dealt("columns").alias("column"))
-    return [one.unionByName(other).select(F.xxhash64("node", "row", "column").alias("node"), "doc_id")]
+    found = large.join(counts, "large")
+    one = found.filter("part <> most").select("large", "doc_id", dealt("rows").alias("row"), others("columns").alias("column"))
+    other = found.select("large", "doc_id", others("rows").alias("row"), dealt("columns").alias("column"))
+    return one.unionByName(other).select(F.xxhash64("large", "row", "column").alias("node"), "doc_id").distinct()
 
 
 def _mark() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
 
 
+def _compared(nodes: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (src, dst) between similar documents of a node whose parts aren't linked yet.
+
+    `sketches` has (doc_id, part, least); documents of one part are known to be linked.
+    """
+    groups = (
+        nodes.select("node", "doc_id").join(sketches, "doc_id").repartition("node").sortWithinPartitions("node")
+        .mapInArrow(_likely_groups, "cluster bigint, members array<bigint>, parts array<bigint>")
+    )
+    groups = groups.groupBy("cluster").agg(F.first(F.arrays_zip("members", "parts")).alias("members"))
+    members = materialize(groups.select("cluster", F.inline("members").alias("doc_id", "part")))
+    # Leave out most other texts before the shuffle, by a table whose size has a fixed bound.
+    marks = members.select(_mark().alias("mark")).distinct()
+    texts = documents.select("doc_id", "text").join(F.broadcast(marks), _mark() == F.col("mark"), "left_semi")
+    links = members.join(texts, "doc_id").repartition("cluster").sortWithinPartitions("cluster").mapInArrow(_links, "src bigint, dst bigint")
+    return materialize(links)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of `documents` (doc_id, text).
 
@@ -217,22 +245,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     distinct = materialize(
         known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("roots").alias("roots"), F.first("least").alias("least"))
     )
-    nodes, *more = _small_nodes(distinct)
-    for level in more:
-        nodes = nodes.unionByName(level)
-    groups = (
-        nodes.join(distinct.select("doc_id", "least"), "doc_id").repartition("node").sortWithinPartitions("node")
-        .mapInArrow(_likely_groups, "cluster bigint, members array<bigint>")
-    )
-    groups = groups.groupBy("cluster").agg(F.first("members").alias("members"))
-    members = materialize(groups.select("cluster", F.explode("members").alias("doc_id")))
-    # Leave out most other texts before the shuffle, by a table whose size has a fixed bound.
-    marks = members.select(_mark().alias("mark")).distinct()
-    texts = documents.select("doc_id", "text").join(F.broadcast(marks), _mark() == F.col("mark"), "left_semi")
-    links = (
-        members.join(texts, "doc_id").repartition("cluster").sortWithinPartitions("cluster")
-        .mapInArrow(_links, "src bigint, dst bigint")
-    )
+    nodes = reduce(DataFrame.unionByName, _small_nodes(distinct))
+    links = _compared(nodes, distinct.select("doc_id", F.col("doc_id").alias("part"), "least"), documents)
+    large = materialize(nodes.filter("large is not null").select("large", "doc_id").distinct())
+    if not large.isEmpty():
+        linked = connected_components(links).withColumnRenamed("node", "doc_id")
+        parts = materialize(distinct.select("doc_id", "least").join(linked, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("part"), "least"))
+        others = _other_pairs(large.join(parts.select("doc_id", "part"), "doc_id"))
+        links = links.unionByName(_compared(others, parts, documents))
     first = distinct.select("set_a", "set_b", F.col("doc_id").alias("first"))
     same = known.select("doc_id", "set_a", "set_b").join(first, ["set_a", "set_b"]).filter("doc_id <> first")
     joined = connected_components(links.unionByName(same.select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))))

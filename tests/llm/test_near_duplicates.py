@@ -62,6 +62,17 @@ def test_large_nodes_branch_until_they_are_small(spark, monkeypatch):
     assert all(got[i][2] for i in range(100, 140))
 
 
+def test_texts_whose_shingles_are_all_frequent_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(nd, "LEAF", 8)
+    monkeypatch.setattr(nd, "MOST_LEVELS", 1)
+    common = [f"w{i}" for i in range(200)]  # made-up words that all texts begin with
+    texts = {i: " ".join(common + [f"own{i}x{k}" for k in range(60)]) for i in range(200)}
+    texts |= {300 + i: " ".join([*common, f"more{i}"]) for i in range(8)}
+    want = brute_force(texts)
+    assert {want[300 + i][1] for i in range(8)} == {300} and all(want[i][2] for i in range(200))
+    assert result(spark, texts) == want
+
+
 def test_every_copy_in_a_large_group_is_compared(spark, monkeypatch):
     monkeypatch.setattr(nd, "LEAF", 60)
     rnd = random.Random(11)
