@@ -71,33 +71,31 @@ def near_duplicate_groups(
     Each pair of (id, group_id) comes once. A document can be in two groups: the one it heads, and
     that of a smaller head it resembles.
     """
-    # Shingle sets and signatures are each written once: the optimizer would
-    # otherwise inline the shingle expression into every one of the hashes,
-    # and the signature expression into every band and comparison.
-    words = docs.select(F.col(id_col).alias("id"), words_of(normalize_text(F.col(text_col))).alias("w"))
+    # Equal texts have equal signatures, so each distinct text is hashed and compared
+    # once, under its smallest id. Only ids and texts of all documents are moved.
+    texts = docs.select(F.col(id_col).alias("id"), normalize_text(F.col(text_col)).alias("text"))
     # Texts with no word of three or more letters have nothing to compare.
-    sh = materialize(words.filter(F.size("w") > 0).select("id", shingles(F.col("w")).alias("sh")))
-    sig = sh.select("id", minhash(F.col("sh"), num_hashes).alias("sig")).filter(F.size(F.col("sig")) > 0)
-    sig = materialize(sig)
-    bands = num_hashes // rows_per_band
-    keyed = sig.select(
-        "id",
-        "sig",
-        F.posexplode(
-            F.array(
-                *[F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)]
-            )
-        ).alias("band", "bucket"),
-    )
+    texts = materialize(texts).filter(F.col("text") != "")
+    # As an element of an array the shingle set is worked out once, not once per hash.
+    signed = F.transform(F.array(shingles(words_of(F.col("text")))), lambda sh: minhash(sh, num_hashes))[0]
+    # Distinct texts are few but take long to hash, so they are dealt to all tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = texts.groupBy("text").agg(F.min("id").alias("id")).repartition(tasks, "id")
+    sig = materialize(distinct.select("id", "text", signed.alias("sig")))
+    bands = [F.xxhash64(F.slice("sig", b + 1, rows_per_band)) for b in range(0, num_hashes - rows_per_band + 1, rows_per_band)]
+    keyed = sig.select("id", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     heads = keyed.groupBy("band", "bucket").agg(F.min("id").alias("head"))
-    candidates = keyed.join(heads, ["band", "bucket"]).filter(F.col("id") != F.col("head"))
+    candidates = keyed.join(heads, ["band", "bucket"]).select("head", "id").distinct()
     head_sig = sig.select(F.col("id").alias("head"), F.col("sig").alias("head_sig"))
-    scored = candidates.select("head", "id", "sig").distinct().join(head_sig, "head")
+    scored = candidates.join(sig.select("id", "sig"), "id").join(head_sig, "head")
     agree = F.aggregate(
         F.zip_with("sig", "head_sig", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda acc, x: acc + x
     ) / F.lit(num_hashes)
-    verified = scored.select("id", "head", agree.alias("sim")).filter(F.col("sim") >= threshold)
-    assigned = verified.groupBy("id").agg(F.min("head").alias("group_id"))
+    # A text's smallest head may be its own first document: then the text's other documents join that one.
+    joined = scored.filter(agree >= threshold).groupBy("id").agg(F.min("head").alias("group_id"))
+    joined = joined.join(sig.select("id", "text"), "id").select("text", "group_id")
+    assigned = texts.join(joined, "text").filter(F.col("id") != F.col("group_id")).select("id", "group_id")
+    assigned = materialize(assigned)
     heads_self = assigned.select(F.col("group_id").alias("id")).distinct().withColumn("group_id", F.col("id"))
     # A head stays in its own group even if it also joined another one.
     members = assigned.unionByName(heads_self)

@@ -5,6 +5,8 @@ import random
 
 import duckdb
 
+from flatstar import session
+from flatstar.operators import similarity
 from flatstar.operators.graph import connected_components
 from flatstar.plans import analytics
 
@@ -97,3 +99,13 @@ def test_no_link_of_a_chain_is_lost(spark):
     assert all(head in members and len(members) > 1 for head, members in groups.items())
     both = [k for k in range(300) if f"{k:03d}b" in groups.get(f"{k:03d}a", ()) and f"{k:03d}c" in groups.get(f"{k:03d}b", ())]
     assert both and all(f"{k:03d}b" in groups[f"{k:03d}b"] for k in both)
+
+
+def test_equal_texts_are_hashed_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(similarity, "materialize", lambda df: written.append(session.materialize(df)) or written[-1])
+    texts = ["supply of school furniture for the northern region", "supply of school furniture for the northern regions", "road repair"]
+    docs = spark.createDataFrame([(i, f"{texts[i % 3]} {i}") for i in range(30)], "id int, text string")
+    groups = similarity.near_duplicate_groups(docs, "id", "text", threshold=0.5).collect()
+    assert {r.id for r in groups if r.group_id == 2} == set(range(2, 30, 3))
+    assert [df.count() for df in written if "sig" in df.columns] == [3]
