@@ -24,15 +24,10 @@ ACCEPTED_SCHEMA = "file_name string, line_no long, " + ", ".join(f"{c} string" f
 REJECTED_SCHEMA = "file_name string, line_no long, field_count int, reason string, record string"
 
 
-def _split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed closed records, lines of open records) for lines that start at record boundaries."""
-    assigned = assign_records(lines)
-    records = assemble_records(assigned)
-    closed = records.filter("closed").drop("closed")
-    body = closed.filter((F.col("line_no") > 1) & (F.col("record") != ""))
-    open_keys = records.filter(~F.col("closed")).select("file_name", F.col("line_no").alias("record_line"))
-    carry = assigned.join(open_keys, ["file_name", "record_line"], "left_semi").select("file_name", "line_no", "line")
-    return parse_fields(body), carry
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Records of lines that start at record boundaries; `closed` ones are parsed, the text of open ones is left out."""
+    records = assemble_records(assign_records(lines))
+    return parse_fields(records.withColumn("record", F.when(F.col("closed"), F.col("record"))))
 
 
 def run_lines_parse(
@@ -44,11 +39,14 @@ def run_lines_parse(
     def each(batch: DataFrame, batch_id: int) -> None:
         carried = sink.read_latest("carry", LINE_SCHEMA, before=batch_id)
         lines = batch.select("file_name", "line_no", "line").unionByName(carried)
-        parsed, carry = _split(lines)
-        parsed = parsed.cache()
-        sink.write(accepted(parsed), "accepted", batch_id)
-        sink.write(rejected(parsed), "rejected", batch_id)
-        sink.write(carry, "carry", batch_id)
+        parsed = _parsed(lines).cache()
+        body = parsed.filter(F.col("closed") & (F.col("line_no") > 1) & (F.col("record") != ""))
+        sink.write(accepted(body), "accepted", batch_id)
+        sink.write(rejected(body), "rejected", batch_id)
+        # An open record is the last of its file, so all lines from its first one on belong to it.
+        still_open = parsed.filter(~F.col("closed")).select("file_name", F.col("line_no").alias("since"))
+        carry = lines.join(F.broadcast(still_open), "file_name").filter(F.col("line_no") >= F.col("since"))
+        sink.write(carry.drop("since"), "carry", batch_id)
         parsed.unpersist()
 
     query = (
