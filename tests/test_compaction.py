@@ -36,3 +36,10 @@ def test_star_stays_the_same_before_during_and_after(spark, sf001, monkeypatch):
     assert len(upsert.load_in_order(spark, rows, root)) == 1  # goes on with the file that is left
     got = upsert.read_star(spark, root)
     assert same(got["T_FATO_CONTRATO"], star.fact_contract(rows).select(got["T_FATO_CONTRATO"].columns))
+
+
+def test_a_load_finds_all_new_members_in_one_pass(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/contract_rows.parquet")
+    deltas = upsert.file_deltas(rows, upsert.read_star(spark, scratch_dir(spark, "test-one-pass")))
+    dimensions = [*star.NATURALS, *star.SURROGATES]
+    assert not [name for name in dimensions if any("contract_rows" in f for f in deltas[name].inputFiles())]
