@@ -22,7 +22,7 @@ def as_cells(records: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFr
     last = records.groupBy(*file).agg(F.max("line_no").alias("last"))
     earlier = Window.orderBy(*file).rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     offsets = last.select(*file, F.coalesce(F.sum("last").over(earlier), F.lit(0)).alias("offset"))
-    return records.join(offsets, list(file)).select(
+    return records.join(F.broadcast(offsets), list(file)).select(
         (F.col("offset") + F.col("line_no")).alias(SEQ), F.col("file_name").alias("source_file"), *SOURCE_FIELDS
     )
 

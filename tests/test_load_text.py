@@ -1,8 +1,9 @@
 """Loading text exports from a folder. The records are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from flatstar.plans.load_text import load_text_exports
+from flatstar.plans.load_text import as_cells, load_text_exports
 from flatstar.schema import SOURCE_FIELDS
 from flatstar.session import scratch_dir
 from flatstar.sources.delimited import published_path
@@ -56,3 +57,16 @@ def test_every_output_of_a_load_reads_back(spark, tmp_path):
     assert table("typing_failures", "idcontrato", "field", "value") == {("2", "precoContratual", "1,5"), ("2", "prazoExecucao", "soon")}
     assert table("failures_per_field", "field", "failures") == {("precoContratual", 1), ("prazoExecucao", 1)}
     assert len(table("typed_rows", "row_seq")) == 4
+
+
+def test_numbering_moves_no_record(spark):
+    """Offsets go to the records, not the records to the offsets, however large Spark takes either to be."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        records = spark.range(1, 4).select(F.lit("b").alias("file_name"), F.col("id").alias("line_no"), *[F.lit("x").alias(c) for c in SOURCE_FIELDS])
+        cells = as_cells(records.unionByName(records.withColumn("file_name", F.lit("a"))))
+        assert {(r.source_file, r.row_seq) for r in cells.collect()} == {("a", 1), ("a", 2), ("a", 3), ("b", 4), ("b", 5), ("b", 6)}
+        assert "SortMergeJoin" not in cells._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
