@@ -50,6 +50,18 @@ def test_monthly_value_after_a_failure(spark, export, tmp_path, monkeypatch, fai
     assert same(got, reports.monthly_contract_value(spark, data))
 
 
+def test_state_lies_on_disk(spark, export, tmp_path):
+    _, rows = export
+    arrive(rows, str(tmp_path / "in"), [0])
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    for job in (contracts.run_monthly_value, contracts.run_star_ingest):
+        checkpoint = tmp_path / job.__name__ / "checkpoint"
+        job(spark, str(tmp_path / "in"), rows.schema, str(tmp_path / job.__name__ / "out"), str(checkpoint))
+        assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+    assert spark.conf.get(store) == before
+
+
 def test_ingest_goes_on_where_it_stopped(spark, export, tmp_path):
     _, rows = export
     source, out, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
