@@ -72,6 +72,18 @@ def test_ingest_goes_on_where_it_stopped(spark, export, tmp_path):
     assert same(got.select(first.columns), first.select(first.columns))
 
 
+def test_contracts_are_compared_only_after_a_replacement(spark, export, tmp_path):
+    _, rows = export
+    source, out, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    compared = []
+    for part in (0, 5):  # the second arrival has earlier rows of some contracts
+        arrive(rows, source, [part])
+        got = contracts.run_star_ingest(spark, source, rows.schema, out, checkpoint)
+        assert got.count() == got.select("idcontrato").distinct().count()
+        compared.append("Window" in got._jdf.queryExecution().toString())
+    assert compared == [False, True]
+
+
 def test_no_python_in_the_plan(spark, export, tmp_path):
     _, rows = export
     arrive(rows, str(tmp_path / "in"), [0])
