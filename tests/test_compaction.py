@@ -43,3 +43,11 @@ def test_a_load_finds_all_new_members_in_one_pass(spark, sf001):
     deltas = upsert.file_deltas(rows, upsert.read_star(spark, scratch_dir(spark, "test-one-pass")))
     dimensions = [*star.NATURALS, *star.SURROGATES]
     assert not [name for name in dimensions if any("contract_rows" in f for f in deltas[name].inputFiles())]
+
+
+def test_facts_leave_out_stored_contracts(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/contract_rows.parquet")
+    facts = star.fact_contract(rows)
+    stored = facts.filter("hash(idcontrato) % 2 = 0")
+    assert 0 < stored.count() < facts.count()
+    assert same(star.fact_contract(rows, stored=stored), facts.filter("hash(idcontrato) % 2 <> 0"))
